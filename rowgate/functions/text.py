@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Surrounding whitespace, in the Unicode sense (Java's (?U)\s).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -28,7 +29,7 @@ def office_code_or_null(office: Column) -> Column:
     return F.nullif(office_code(office), F.lit(""))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC normalisation (Arrow-batched; Spark has no built-in for it)."""
     return text.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))

@@ -74,3 +74,31 @@ def intake_errors(rec) -> str | None:
     if rec["age"] is None:
         errs.append("age: Error: null field")
     return "; ".join(errs) or None
+
+
+def event_time(ts):
+    """The UTC instant of a ts text in one of the accepted forms, or None."""
+    import datetime as dt
+    import re
+
+    if ts is None:
+        return None
+    utc = dt.timezone.utc
+    try:
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z", ts):
+            base, _, frac = ts[:-1].partition(".")
+            t = dt.datetime.strptime(base, "%Y-%m-%dT%H:%M:%S").replace(tzinfo=utc)
+            return t + dt.timedelta(microseconds=int((frac + "000000")[:6])) if frac else t
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", ts):
+            return dt.datetime.strptime(ts, "%Y-%m-%d %H:%M:%S").replace(tzinfo=utc)
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}", ts):
+            return dt.datetime.fromisoformat(ts).astimezone(utc)
+        if re.fullmatch(r"-?\d{1,18}", ts):
+            return dt.datetime(1970, 1, 1, tzinfo=utc) + dt.timedelta(milliseconds=int(ts))
+    except ValueError:
+        return None
+    return None
+
+
+def office_code(office):
+    return None if office is None else office.strip().upper()
