@@ -38,7 +38,9 @@ def nfc(text: pd.Series) -> pd.Series:
 def name_key(name: Column) -> Column:
     """Name in Unicode NFC, trimmed, inner whitespace runs collapsed, lower-cased.
 
-    ASCII names are already in NFC, so only other names go through ``nfc``.
+    ASCII names are already in NFC; only other names are shipped to ``nfc``
+    (ASCII ones are passed as NULL, which costs almost nothing to transfer).
     """
-    normal = F.when(name.rlike(r"^[\x00-\x7f]*$"), name).otherwise(nfc(name))
+    ascii_only = name.rlike(r"^[\x00-\x7f]*$")
+    normal = F.when(ascii_only, name).otherwise(nfc(F.when(~ascii_only, name)))
     return F.lower(F.regexp_replace(strip_space(normal), _INNER_SPACE, " "))

@@ -56,9 +56,9 @@ def connected_components(
     none).  Returns ``node_col`` and ``component``.
     """
     key_cols = list(key_cols)
-    base = nodes.select(node_col, *key_cols)
-    heavy = {k: materialize(heavy_values(base, k, heavy_share), "heavy") for k in key_cols}
-    labels = materialize(base.withColumn(LABEL, F.col(node_col)), "labels")
+    # The node table is written once; key detection and every round read it.
+    labels = materialize(nodes.select(node_col, *key_cols).withColumn(LABEL, F.col(node_col)), "labels")
+    heavy = {k: materialize(heavy_values(labels, k, heavy_share), "heavy") for k in key_cols}
     for _ in range(max_rounds):
         current = labels
         new_cols = []

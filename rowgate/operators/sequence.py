@@ -46,12 +46,15 @@ def _order(order_cols, descending: bool = False) -> list[Column]:
     return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order_cols]
 
 
-def with_neighbours(df: DataFrame, key_cols, order_cols, value_cols, slices: int | None = None) -> DataFrame:
+def with_neighbours(
+    df: DataFrame, key_cols, order_cols, value_cols, slices: int | None = None, position: str | None = None
+) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` for each of ``value_cols``.
 
     They hold the values of the previous and next row of the same key in
     ``order_cols`` order (ties must not occur in ``key_cols + order_cols``),
-    NULL at either end.
+    NULL at either end.  With ``position`` set, also add the row's 1-based
+    position within its key, from the same sliced layout.
     """
     key_cols, order_cols, value_cols = list(key_cols), list(order_cols), list(value_cols)
     s = sliced(df, key_cols, order_cols, slices)
@@ -61,13 +64,15 @@ def with_neighbours(df: DataFrame, key_cols, order_cols, value_cols, slices: int
 
     # First and last row of every (slice, key) group: a small table.
     ends = s.groupBy(*group).agg(
-        F.min(carried[0]).alias("_first"), F.max(carried[0]).alias("_last")
+        F.min(carried[0]).alias("_first"), F.max(carried[0]).alias("_last"), F.count(F.lit(1)).alias("_n")
     )
     by_key = Window.partitionBy(*key_cols).orderBy(SLICE) if key_cols else Window.orderBy(SLICE)
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
     ends = ends.select(
         *group,
         F.lag("_last").over(by_key).alias("_before"),
         F.lead("_first").over(by_key).alias("_after"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
 
     w = Window.partitionBy(*group).orderBy(*_order(order_cols))
@@ -81,7 +86,9 @@ def with_neighbours(df: DataFrame, key_cols, order_cols, value_cols, slices: int
             f"next_{c}",
             F.when(F.lead(F.lit(1)).over(w).isNull(), F.col("_after")[c]).otherwise(F.lead(c).over(w)),
         )
-    return out.drop("_before", "_after", SLICE)
+    if position:
+        out = out.withColumn(position, (F.row_number().over(w) + F.col("_offset")).cast("int"))
+    return out.drop("_before", "_after", "_offset", SLICE)
 
 
 def with_position(df: DataFrame, key_cols, order_cols, name: str = "position", slices: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowgate.functions.text import name_key, office_code, office_code_or_null
 from rowgate.functions.times import event_time, minutes_between
 from rowgate.operators.components import connected_components
-from rowgate.operators.sequence import with_neighbours, with_position
+from rowgate.operators.sequence import with_neighbours
 from rowgate.operators.validate import INTAKE_RULES, validate_fields
 from rowgate.plans.common import PERSON_GLOB, records
 from rowgate.plans.records import valid_records
@@ -48,13 +48,10 @@ def person_office_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     starts = marked.filter(
         F.col("prev_office_code").isNull() | (F.col("prev_office_code") != F.col("office_code"))
     ).select("id", "event_time", "line_id", "office_code")
-    periods = with_neighbours(starts, ["id"], order, ["event_time"])
-    numbered = with_position(
-        periods.select("id", "event_time", "line_id", "office_code", F.col("next_event_time").alias("valid_to")),
-        ["id"], order, "seq",
-    )
-    return numbered.select(
-        "id", "seq", "office_code", F.col("event_time").alias("valid_from"), "valid_to"
+    periods = with_neighbours(starts, ["id"], order, ["event_time"], position="seq")
+    return periods.select(
+        "id", "seq", "office_code", F.col("event_time").alias("valid_from"),
+        F.col("next_event_time").alias("valid_to"),
     )
 
 

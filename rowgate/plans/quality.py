@@ -126,14 +126,23 @@ def _parsed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.filter(F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull())
 
 
-def _fill_class(key: str, v: Column) -> Column:
-    kind = variant_kind(v)
-    text = F.variant_get(v, "$", "string")
+def _kinds(objs: DataFrame) -> DataFrame:
+    """Each expected key's JSON kind (and string text) computed once per record."""
+    cols = []
+    for k in RECORD_KEYS:
+        v = F.col("_p")[k]
+        cols += [variant_kind(v).alias(f"{k}__kind"), F.variant_get(v, "$", "string").alias(f"{k}__text")]
+    return objs.select("line_id", "file_id", *cols)
+
+
+def _fill_class(key: str) -> Column:
+    kind, text = F.col(f"{key}__kind"), F.col(f"{key}__text")
+    is_string = kind == "string"
     return (
-        F.when(v.isNull(), "absent")
+        F.when(kind.isNull(), "absent")
         .when(kind == "null", "json_null")
-        .when((kind == "string") & (text == ""), "empty")
-        .when((kind == "string") & text.rlike(r"(?U)^\s+$"), "blank")
+        .when(is_string & (text == ""), "empty")
+        .when(is_string & text.rlike(r"(?U)^\s+$"), "blank")
         .when(~kind.isin(*EXPECTED_KINDS[key]), "wrong_type")
         .otherwise("filled")
     )
@@ -141,12 +150,10 @@ def _fill_class(key: str, v: Column) -> Column:
 
 def field_fill_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each expected key is filled: absent, null, empty, blank, wrong type or filled."""
-    objs = _parsed_objects(spark, tables_dir)
+    kinds = _kinds(_parsed_objects(spark, tables_dir))
     classes = ["absent", "json_null", "empty", "blank", "wrong_type", "filled"]
-    pairs = F.array(
-        *[F.struct(F.lit(k).alias("field"), _fill_class(k, F.col("_p")[k]).alias("cls")) for k in RECORD_KEYS]
-    )
-    exploded = objs.select(F.explode(pairs).alias("fc")).select("fc.field", "fc.cls")
+    pairs = F.array(*[F.struct(F.lit(k).alias("field"), _fill_class(k).alias("cls")) for k in RECORD_KEYS])
+    exploded = kinds.select(F.explode(pairs).alias("fc")).select("fc.field", "fc.cls")
     return exploded.groupBy("field").agg(
         *[F.count(F.when(F.col("cls") == c, 1)).alias(c) for c in classes]
     )
@@ -154,11 +161,9 @@ def field_fill_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_drift_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and key, how many records carry each JSON value kind."""
-    objs = _parsed_objects(spark, tables_dir)
-    kinds = F.array(
-        *[F.struct(F.lit(k).alias("field"), variant_kind(F.col("_p")[k]).alias("kind")) for k in RECORD_KEYS]
-    )
-    exploded = objs.select("file_id", F.explode(kinds).alias("fk")).select("file_id", "fk.field", "fk.kind")
+    kinds = _kinds(_parsed_objects(spark, tables_dir))
+    pairs = F.array(*[F.struct(F.lit(k).alias("field"), F.col(f"{k}__kind").alias("kind")) for k in RECORD_KEYS])
+    exploded = kinds.select("file_id", F.explode(pairs).alias("fk")).select("file_id", "fk.field", "fk.kind")
     return (
         exploded.filter(F.col("kind").isNotNull() & (F.col("kind") != "null"))
         .groupBy("file_id", "field", "kind")

@@ -11,6 +11,7 @@ import datetime as dt
 import json
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,10 +125,20 @@ def spec_dataflow_job(spark: SparkSession, tables_dir: str, base_uri: str | None
         if all(not flow_problems(f) for f in flows):
             runnable.append((row["flow_name"], flows))
     report = []
-    source = table_sources(spark, tables_dir)
+    read = table_sources(spark, tables_dir)
+    parsed: dict[str, DataFrame] = {}
+
+    def shared_source(source: dict) -> DataFrame:
+        # Flows reading the same glob share one parsed, persisted frame.
+        if source["path"] not in parsed:
+            parsed[source["path"]] = read(source).persist(StorageLevel.MEMORY_AND_DISK)
+        return parsed[source["path"]]
+
     for flow_name, flows in runnable:
         for flow in flows:
-            run = run_flow(spark, flow, source, base_uri, run_time)
+            run = run_flow(spark, flow, shared_source, base_uri, run_time)
             report += [(flow_name, target, rows) for _, target, rows in run.delivered]
             run.release()
+    for df in parsed.values():
+        df.unpersist()
     return spark.createDataFrame(report, "flow_name STRING, target STRING, rows BIGINT")
