@@ -16,3 +16,11 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's Python helpers (pandas UDFs, mapInPandas functions) to
+# executors by value, so workers need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
