@@ -90,7 +90,8 @@ def sink_multi_path(spark: SparkSession, tables_dir: str, root: str | None = Non
     return parts[0].unionByName(parts[1])
 
 
-# A two-step validation ending in a stamp: the reference recheck flow.
+# A two-step validation ending in a stamp: records that pass the intake rules are
+# checked again on nested and identity fields before they are stamped.
 RECHECK_FLOW = {
     "name": "person_recheck",
     "sources": [{"name": "records", "path": "*", "format": "JSONL"}],
