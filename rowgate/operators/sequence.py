@@ -42,6 +42,14 @@ def sliced(df: DataFrame, key_cols, order_cols, slices: int | None = None) -> Da
     return materialize(laid, "sliced")
 
 
+def _join_groups(rows: DataFrame, table: DataFrame, group) -> DataFrame:
+    """Left join on the group columns with NULL matching NULL (a NULL key is a group too)."""
+    renamed = table.select(*[F.col(c).alias(f"_g_{c}") for c in group],
+                           *[c for c in table.columns if c not in group])
+    cond = [rows[c].eqNullSafe(renamed[f"_g_{c}"]) for c in group]
+    return rows.join(renamed, cond, "left").drop(*[f"_g_{c}" for c in group])
+
+
 def _order(order_cols, descending: bool = False) -> list[Column]:
     return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in order_cols]
 
@@ -76,7 +84,7 @@ def with_neighbours(
     )
 
     w = Window.partitionBy(*group).orderBy(*_order(order_cols))
-    joined = s.join(ends, group, "left")
+    joined = _join_groups(s, ends, group)
     out = joined
     for c in value_cols:
         out = out.withColumn(
@@ -105,7 +113,7 @@ def with_position(df: DataFrame, key_cols, order_cols, name: str = "position", s
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     w = Window.partitionBy(*group).orderBy(*_order(order_cols))
-    out = s.join(offsets, group, "left").withColumn(
+    out = _join_groups(s, offsets, group).withColumn(
         name, (F.row_number().over(w) + F.col("_offset")).cast("int")
     )
     return out.drop("_offset", SLICE)
