@@ -133,6 +133,23 @@ def spans_text(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
 
+def masked(text: Column, findings: Column) -> Column:
+    """``text`` with every span of ``findings`` replaced by its kind in brackets; overlapping spans become one mark."""
+    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+
+    def add(so_far: Column, f: Column) -> Column:
+        between = F.substring(text, so_far["at"] + 1, F.greatest(f["start"] - so_far["at"], F.lit(0)))
+        mark = F.when(f["start"] >= so_far["at"], F.concat(F.lit("["), f["kind"], F.lit("]"))).otherwise("")
+        return F.struct(
+            F.concat(so_far["done"], between, mark).alias("done"), F.greatest(so_far["at"], f["end"]).alias("at")
+        )
+
+    def finish(so_far: Column) -> Column:
+        return F.concat(so_far["done"], F.substring(text, so_far["at"] + 1, F.length(text)))
+
+    return F.when(F.size(findings) > 0, F.aggregate(findings, start, add, finish)).otherwise(text)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in each document: counts by kind, all spans, and a digest of the base kinds' spans."""
     docs = documents(spark, tables_dir).select("doc_id", "text")

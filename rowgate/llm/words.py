@@ -117,7 +117,7 @@ class Words:
             base = int(self.start[at])
             stop = max(at + 1, int(np.searchsorted(self.end, base + SLICE_BYTES, "right")))
             piece = self.data[base : int(self.end[stop - 1])]
-            up, down = _powers(BYTE_FACTOR, len(piece))
+            up, down = powers(BYTE_FACTOR, len(piece))
             sums = np.zeros(len(piece) + 1, np.uint64)
             np.cumsum(BYTE_VALUES[piece] * up[: len(piece)], out=sums[1:])
             s, e = self.start[at:stop] - base, self.end[at:stop] - base
@@ -133,7 +133,7 @@ class Words:
 _POWER_TABLES: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _powers(factor: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(factor: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to ``n`` of an odd factor and of its inverse, modulo 2**64."""
     if len(_POWER_TABLES.get(factor, ((),))[0]) <= n:
         size = max(n, SLICE_BYTES + 4096) + 1
@@ -157,3 +157,24 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     for j in range(1, length):
         total = total * np.uint64(WORD_FACTOR) + hashes[j : j + n]
     return mix(total)
+
+
+def gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The slices ``data[start : start + size]``, one after another."""
+    before = np.cumsum(size) - size
+    return data[np.repeat(start - before, size) + np.arange(int(size.sum()))]
+
+
+def pack(arrays: list[np.ndarray]) -> tuple[int, bytes]:
+    """Arrays of any type as one compressed value, and its size before compression."""
+    body = b"".join([np.array([a.nbytes for a in arrays], np.int64).tobytes(), *[a.tobytes() for a in arrays]])
+    return len(body), pa.compress(body, codec="zstd", asbytes=True)
+
+
+def unpack(size: int, packed: bytes, kinds: list) -> list[np.ndarray]:
+    body = pa.decompress(packed, size, codec="zstd", asbytes=True)
+    at, out = 8 * len(kinds), []
+    for kind, n in zip(kinds, np.frombuffer(body, np.int64, len(kinds)), strict=True):
+        out.append(np.frombuffer(body[at : at + n], kind))
+        at += n
+    return out
