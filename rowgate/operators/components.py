@@ -1,18 +1,14 @@
-"""Connected components of records linked through shared group keys.
+"""Connected components of a graph given as pairs of numbers.
 
-Each record carries a few group keys (for example its person id and an
-identity key); records sharing a non-null key value are linked.  The labels
-propagate by alternating two steps until nothing changes:
+The pairs are rewritten until every node points straight at the smallest node
+of its component.  A round has two steps, each a grouped minimum and a join:
 
-1. every key value takes the smallest label among its records (a grouped
-   minimum with map-side partial aggregation, so a huge group costs little);
-2. every record takes the smallest label among its key values.
+1. every node's larger neighbours are tied to its smallest neighbour;
+2. every node's smaller neighbours are tied to its smallest neighbour.
 
-Step 2 joins all records with per-key labels.  A key value holding a large
-share of the records (a canary id) would put all of them into one join task,
-so such "heavy" values are found first and joined by broadcast: there can be
-at most ``1 / heavy_share`` of them, which bounds that broadcast.  All other
-values use a normal shuffle join.  Each round's labels are written to the
+Each step keeps all components connected, and the longest path shrinks by a
+constant factor per round, so a chain of thousands of links settles in about a
+dozen rounds.  Rows are two numbers wide.  Each round's pairs are written to the
 shared checkpoint folder, which cuts the lineage of the loop.
 """
 
@@ -26,59 +22,69 @@ from rowgate.operators.sequence import materialize
 LABEL = "component"
 
 
-def heavy_values(df: DataFrame, key: str, heavy_share: float) -> DataFrame:
-    """Values of ``key`` held by more than ``heavy_share`` of the rows (at most 1/share)."""
-    total = df.count()
-    threshold = max(1, int(total * heavy_share))
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    return counts.filter(F.col("_c") > threshold).select(key)
+def _tie_to_smallest(pairs: DataFrame) -> DataFrame:
+    """For pairs ``(node, other)``: tie each ``other`` and the node itself to the smallest of them all."""
+    least = pairs.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+    return pairs.join(least, "node")
 
 
-def lookup_with_heavy_split(big: DataFrame, small: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
-    """Left join ``big`` to ``small`` (one row per key), heavy keys joined by broadcast."""
-    hot = F.broadcast(heavy)
-    big_hot = big.join(hot, key, "left_semi")
-    big_rest = big.join(hot, key, "left_anti")
-    small_hot = F.broadcast(small.join(hot, key, "left_semi"))
-    return big_hot.join(small_hot, key, "left").unionByName(big_rest.join(small, key, "left"))
+def _round(pairs: DataFrame) -> DataFrame:
+    """One round over pairs ``(node, other)`` with ``node > other``."""
+    both = pairs.unionByName(pairs.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    larger = _tie_to_smallest(both).filter("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+    smaller = _tie_to_smallest(larger.distinct())
+    return (
+        smaller.select(F.col("other").alias("node"), F.col("least").alias("other"))
+        .unionByName(smaller.select("node", F.col("least").alias("other")))
+        .filter("node > other")
+        .distinct()
+    )
 
 
-def connected_components(
-    nodes: DataFrame,
-    node_col: str,
-    key_cols,
-    heavy_share: float = 0.001,
-    max_rounds: int = 100,
-) -> DataFrame:
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Label the nodes of ``links`` with the smallest node of their component.
+
+    ``links`` has one row per link between the numbers in ``a`` and ``b``;
+    repeated links, both directions and links of a node to itself are fine, and
+    links with a NULL end are ignored.  Returns ``node`` and ``component`` for
+    every node that is not the smallest of its component; all others, and nodes
+    without links, are their own component.
+    """
+    pairs = materialize(
+        links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
+        .filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("node") > F.col("other")))
+        .distinct(),
+        "links",
+    )
+    state = None
+    while True:
+        content = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first()
+        if content == state or content[0] == 0:
+            return pairs.select("node", F.col("other").alias(LABEL))
+        state = content
+        pairs = materialize(_round(pairs), "links")
+
+
+def connected_components(nodes: DataFrame, node_col: str, key_cols) -> DataFrame:
     """Label each node with the smallest ``node_col`` of its connected component.
 
-    ``nodes`` has one row per node; ``key_cols`` hold its group keys (NULL for
-    none).  Returns ``node_col`` and ``component``.
+    ``nodes`` has one row per node; nodes that share a non-null value in any of
+    ``key_cols`` are linked.  Each value stands for its smallest node from the
+    start, so only distinct pairs of such nodes take part in the rounds, however
+    many rows a value has.  Returns ``node_col`` and ``component``.
     """
     key_cols = list(key_cols)
-    # The node table is written once; key detection and every round read it.
-    labels = materialize(nodes.select(node_col, *key_cols).withColumn(LABEL, F.col(node_col)), "labels")
-    heavy = {k: materialize(heavy_values(labels, k, heavy_share), "heavy") for k in key_cols}
-    for _ in range(max_rounds):
-        current = labels
-        new_cols = []
-        for i, k in enumerate(key_cols):
-            group_label = (
-                labels.filter(F.col(k).isNotNull())
-                .groupBy(k)
-                .agg(F.min(LABEL).alias(f"_g{i}"))
-            )
-            current = lookup_with_heavy_split(current, group_label, k, heavy[k])
-            new_cols.append(F.col(f"_g{i}"))
-        best = F.least(F.col(LABEL), *new_cols)
-        updated = current.select(
-            node_col, *key_cols, best.alias(LABEL), (best < F.col(LABEL)).alias("_changed")
-        )
-        updated = materialize(updated, "labels")
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(node_col, LABEL)
+    tied = nodes.select(node_col, *key_cols)
+    least = [f"_least{i}" for i in range(len(key_cols))]
+    for key, name in zip(key_cols, least, strict=True):
+        groups = nodes.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(node_col).alias(name))
+        tied = tied.join(groups, key, "left")
+    tied = materialize(tied.select(node_col, *least, F.coalesce(*least, F.col(node_col)).alias("node")), "tied")
+    pairs = [tied.select("node", F.col(name).alias("other")).distinct() for name in least[1:]]
+    if not pairs:
+        return tied.select(node_col, F.col("node").alias(LABEL))
+    links = pairs[0]
+    for more in pairs[1:]:
+        links = links.unionByName(more)
+    labels = linked_components(links, "node", "other")
+    return tied.join(labels, "node", "left").select(node_col, F.coalesce(LABEL, "node").alias(LABEL))
