@@ -14,8 +14,13 @@ The tree spells a word with the product over its bytes, each given by the
 longest state that the bytes before it end in.  Whole words are contexts too: each
 word's frequency, less a discount, counts first, and what all discounts add up to is
 shared out by the tree.  So frequent words keep their frequency, and new words get
-the chance of their spelling.  A word's probability depends on the word alone, and
-the tree reads and scores each distinct word of the corpus once.  Counts and
+the chance of their spelling.  The tree reads and scores each distinct word of the
+corpus once.
+
+The longest contexts reach over a word to the next one.  A word is retained as such
+a state when one word follows it so often that this diverges from every word's
+overall frequency; the state predicts that word, and leaves the rest to the others.
+These states know the passages that occur in several texts.  Counts and
 probabilities then return to the documents by *blocks*: a block is some thousand
 documents with a list of their distinct words, and asks for each of these once.
 Only that list is shuffled, not every word of every document.
@@ -41,6 +46,8 @@ LEAST_SHARE = 2e-6
 DIVERGENCE = 4.0
 #: Weight of the suffix's distribution, in observations.
 SMOOTHING = 1.0
+#: Twice the log-likelihood that a word must gain to be the context of the next one.
+WORD_DIVERGENCE = 6.6
 #: Taken from every word's count, for the tree to share out.
 DISCOUNT = 0.5
 #: The word-frequency model adds this to every count.
@@ -164,6 +171,33 @@ def smoothed(counts: np.ndarray, spelled: np.ndarray, tokens: int, kinds: int) -
     return np.where(counts > 0, np.log10(np.maximum(own, 1e-300) + 10.0**shared), shared)
 
 
+def follow_chance(counts: np.ndarray, times: np.ndarray, most: float) -> np.ndarray:
+    """Probability of the usual next word after words seen ``counts`` times; 0 for those that are no state.
+
+    ``times`` is how often that next word followed, ``most`` the share of the
+    most frequent word among all.
+    """
+    n, k = np.maximum(counts, 1).astype(float), times.astype(float)
+    others = np.maximum(n - k, 0)
+    gain = k * np.log(np.maximum(k, 1) / n / most) + others * np.log(np.maximum(others, 1) / n / max(1 - most, 1e-9))
+    retained = (k / n > most) & (2 * gain > WORD_DIVERGENCE)
+    return np.where(retained, np.minimum(k, n) - DISCOUNT, 0) / n
+
+
+def following(number: np.ndarray, together: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``size`` words, the word that follows it most often, and how often.
+
+    ``together`` tells for every word of a text but the last whether the next one belongs to the same text.
+    """
+    pairs, times = np.unique(number[:-1][together] * size + number[1:][together], return_counts=True)
+    order = np.lexsort((times, pairs // size))
+    pairs, times = pairs[order], times[order]
+    last = np.flatnonzero(np.diff(pairs // size, append=-1))
+    follower, often = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    follower[pairs[last] // size], often[pairs[last] // size] = pairs[last] % size, times[last]
+    return follower, often
+
+
 def _frequent(vocabulary: DataFrame, length: int, shorter: np.ndarray | None, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Strings of ``length`` bytes that occur ``least`` times, sorted, with their counts.
 
@@ -205,19 +239,23 @@ def grow_tree(vocabulary: DataFrame, texts: int) -> SuffixTree:
 
 
 def _word_blocks(texts: DataFrame) -> DataFrame:
-    """Documents by blocks: ``keys``, the ``words`` of the block, how often each was ``seen`` in learning texts,
-    and ``packed``: the words of each document by their numbers."""
+    """Documents by blocks: ``keys``, the distinct ``words`` of the block, and for each word how often it was
+    ``seen`` in learning texts, the short hash of the word that came ``next`` most often there, and how many
+    ``times``.  ``packed`` has the words of each document by their numbers, and all short hashes."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", BLOCK_BYTES):
             words = Words(block.column(1), lower=True)
-            _, example, number, count = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
+            hashes, example, number, count = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
             order = np.argsort(-count, kind="stable")  # small numbers for frequent words
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
             number, example = rank[number], example[order]
             learning = np.asarray(block.column(2).cast(pa.int8())).astype(bool)
-            seen = np.bincount(number[learning[words.rows()]], minlength=len(order))
+            rows = words.rows()
+            seen = np.bincount(number[learning[rows]], minlength=len(order))
+            short = (hashes[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            follower, times = following(number, (rows[1:] == rows[:-1]) & learning[rows[1:]], len(order))
             size = words.end[example] - words.start[example]
             body = gather(words.data, words.start[example], size)
             offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
@@ -226,15 +264,17 @@ def _word_blocks(texts: DataFrame) -> DataFrame:
             def single(values: pa.Array) -> pa.Array:
                 return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
-            packed_size, packed = pack([words.per_row().astype(np.int64), number.astype(np.int32)])
+            packed_size, packed = pack([words.per_row().astype(np.int64), number.astype(np.int32), short])
             yield pa.RecordBatch.from_arrays(
                 [single(block.column(0)), single(distinct), single(pa.array(seen.astype(np.int64))),
+                 single(pa.array(short[follower] if len(short) else short)), single(pa.array(times)),
                  pa.array([packed_size], pa.int64()), pa.array([packed], pa.binary())],
-                names=["keys", "words", "seen", "size", "packed"],
+                names=["keys", "words", "seen", "next", "times", "size", "packed"],
             )
 
     kind = dict(texts.dtypes)["key"]
-    return texts.mapInArrow(listed, f"keys array<{kind}>, words array<binary>, seen array<long>, size long, packed binary")
+    lists = "words array<binary>, seen array<long>, next array<int>, times array<long>"
+    return texts.mapInArrow(listed, f"keys array<{kind}>, {lists}, size long, packed binary")
 
 
 def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -249,41 +289,61 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     matrix = materialize(_word_blocks(texts).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-    listed = matrix.select(F.explode(F.arrays_zip("words", "seen")).alias("_w"))
-    vocabulary = materialize(listed.groupBy(F.col("_w.words").alias("word")).agg(F.sum("_w.seen").alias("n")), "vocabulary")
+    listed = matrix.select(F.explode(F.arrays_zip("words", "seen", "next", "times")).alias("_w"))
+    listed = listed.select(F.col("_w.words").alias("word"), "_w.seen", "_w.next", "_w.times")
+    # Blocks list each word once already, so rows go to their word's task straight away and are added up there.
+    pairs = listed.repartition("word").groupBy("word", "next").agg(F.sum("seen").alias("n"), F.sum("times").alias("times"))
+    usual = F.max(F.struct("times", "next"))
+    vocabulary = pairs.groupBy("word").agg(F.sum("n").alias("n"), usual.alias("_u")).select("word", "n", "_u.next", "_u.times")
+    vocabulary = materialize(vocabulary, "vocabulary")
     ends = docs.filter(learn).count()
-    words, known = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    words, known, top = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.max("n")).first()
     train_tokens, kinds = words + ends, known + (ends > 0)
     tree = grow_tree(vocabulary, ends)
     end_score = float(smoothed(np.array([ends]), tree.spell_end(), train_tokens, kinds)[0])
     whole = train_tokens + ADDED * (kinds + 1)
+    most = max(top or 0, ends, 1) / max(train_tokens, 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "word"):
             chance = smoothed(np.asarray(block.column(1)), tree.spell(block.column(0)), train_tokens, kinds)
-            yield pa.RecordBatch.from_arrays([*block.columns, pa.array(chance)], names=["word", "n", "chance"])
+            follow = follow_chance(np.asarray(block.column(1)), np.asarray(block.column(3)), most)
+            yield pa.RecordBatch.from_arrays(
+                [*block.columns[:3], pa.array(chance), pa.array(follow)], names=["word", "n", "next", "chance", "follow"]
+            )
 
-    scores = vocabulary.mapInArrow(scored, "word binary, n long, chance double")
+    scores = vocabulary.mapInArrow(scored, "word binary, n long, next int, chance double, follow double")
     asked = matrix.select("block", F.posexplode("words").alias("number", "word"))
-    answers = asked.join(scores, "word").groupBy("block").agg(F.collect_list(F.struct("number", "n", "chance")).alias("answers"))
+    answers = asked.join(scores, "word").groupBy("block").agg(F.collect_list(F.struct("number", "n", "next", "chance", "follow")).alias("answers"))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 keys, answer = (batch.column(c).slice(i, 1).flatten() for c in (0, 3))
-                count, tokens = unpack(batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), [np.int64, np.int32])
-                place, seen, chance = (np.asarray(part) for part in answer.flatten()) if len(answer) else (np.zeros(0, int),) * 3
-                order = np.argsort(place)
-                seen, chance = seen[order], chance[order]
+                count, tokens, short = unpack(batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), [np.int64, np.int32, np.int32])
+                parts = [np.asarray(p) for p in answer.flatten()] if len(answer) else [np.zeros(0, int)] * 5
+                order = np.argsort(parts[0])
+                seen, following_word, chance, follow = (p[order] for p in parts[1:])
                 rows = np.repeat(np.arange(len(count)), count)
 
-                def total(values: np.ndarray, end: float, rows=rows, tokens=tokens, n=len(count)) -> np.ndarray:
-                    return np.bincount(rows, values[tokens], minlength=n) + end
+                # What the word before leaves to the others, and gives to the word that usually follows it.
+                before = tokens[:-1]
+                within = rows[1:] == rows[:-1]
+                given = np.where(within, follow[before], 0)
+                usual = within & (following_word[before] == short[tokens[1:]])
+                scores = chance[tokens]
+                scores[1:] = np.log10((1 - given) * 10.0 ** scores[1:] + given * usual)
+                last = np.cumsum(count)[count > 0] - 1
+                ending = np.full(len(count), end_score)
+                ending[count > 0] += np.log10(1 - follow[tokens[last]])
+                base = np.log10((seen + ADDED) / whole)[tokens]
+
+                def total(values: np.ndarray, rows=rows, n=len(count)) -> np.ndarray:
+                    return np.bincount(rows, values, minlength=n)
 
-                base = [np.log10((c + ADDED) / whole) for c in (seen, ends)]
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(count + 1), pa.array(total(seen > 0, ends > 0).astype(np.int64)),
-                     pa.array(total(*base)), pa.array(total(chance, end_score))],
+                    [keys, pa.array(count + 1), pa.array(total(seen[tokens] > 0).astype(np.int64) + (ends > 0)),
+                     pa.array(total(base) + math.log10((ends + ADDED) / whole)), pa.array(total(scores) + ending)],
                     names=["key", "n_tokens", "n_known", "base_score", "score"],
                 )
 
