@@ -53,7 +53,7 @@ DISCOUNT = 0.5
 #: The word-frequency model adds this to every count.
 ADDED = 0.1
 #: Documents are grouped into blocks of about this many bytes.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
 
 #: White space never occurs inside words, so it can mark where a word begins and stops, and a text ends.
 BEGIN, STOP, END = 0x0B, 0x20, 0x0A
@@ -125,7 +125,7 @@ class SuffixTree:
             # Divergence from the suffix; all rare next bytes count as one.
             gain = np.bincount(context, counts[n] * np.log(counts[n] / total[context] / lower), minlength=size)
             left = np.maximum(1 - np.bincount(context, lower, minlength=size), 1e-12)
-            gain += np.where(rare > 0, rare * np.log(np.maximum(rare, 1) / np.maximum(total, 1) / left), 0)
+            gain = gain + np.where(rare > 0, rare * np.log(np.maximum(rare, 1) / np.maximum(total, 1) / left), 0)
             choices = np.bincount(context, minlength=size)
             retained.append((choices > 0) & (2 * gain > DIVERGENCE * choices))
         for n in range(len(retained) - 1, 0, -1):
@@ -198,6 +198,20 @@ def following(number: np.ndarray, together: np.ndarray, size: int) -> tuple[np.n
     return follower, often
 
 
+def pair_up(whole: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """An integer and a real number of 32 bits each as one long, to keep shuffled rows small."""
+    both = np.empty((len(whole), 2), np.int32)
+    both[:, 0] = np.minimum(whole, 2**31 - 1)
+    both[:, 1] = real.astype(np.float32).view(np.int32)
+    return both.view(np.int64).reshape(-1)
+
+
+def take_apart(both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that ``pair_up`` put together."""
+    halves = np.ascontiguousarray(both, np.int64).view(np.int32).reshape(-1, 2)
+    return halves[:, 0].astype(np.int64), np.ascontiguousarray(halves[:, 1]).view(np.float32).astype(float)
+
+
 def _frequent(vocabulary: DataFrame, length: int, shorter: np.ndarray | None, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Strings of ``length`` bytes that occur ``least`` times, sorted, with their counts.
 
@@ -232,6 +246,8 @@ def grow_tree(vocabulary: DataFrame, texts: int) -> SuffixTree:
         codes, found = _frequent(vocabulary, n, strings[-1] if strings else None, least)
         extra = {1: {BEGIN: words + texts, END: texts}, 2: {(BEGIN << 8) | END: texts}}.get(n, {})
         codes = np.concatenate([codes, np.array(list(extra), np.uint64)])
+        if not len(codes):
+            break
         order = np.argsort(codes)
         strings.append(codes[order])
         counts.append(np.concatenate([found, np.array(list(extra.values()), np.int64)])[order])
@@ -308,22 +324,21 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
         for block in blocks(batches, "word"):
             chance = smoothed(np.asarray(block.column(1)), tree.spell(block.column(0)), train_tokens, kinds)
             follow = follow_chance(np.asarray(block.column(1)), np.asarray(block.column(3)), most)
-            yield pa.RecordBatch.from_arrays(
-                [*block.columns[:3], pa.array(chance), pa.array(follow)], names=["word", "n", "next", "chance", "follow"]
-            )
+            usual = np.where(follow > 0, np.asarray(block.column(2)), 0)
+            columns = [pair_up(np.asarray(block.column(1)), chance), pair_up(usual, follow)]
+            yield pa.RecordBatch.from_arrays([block.column(0), *map(pa.array, columns)], names=["word", "own", "after"])
 
-    scores = vocabulary.mapInArrow(scored, "word binary, n long, next int, chance double, follow double")
+    scores = vocabulary.mapInArrow(scored, "word binary, own long, after long")
     asked = matrix.select("block", F.posexplode("words").alias("number", "word"))
-    answers = asked.join(scores, "word").groupBy("block").agg(F.collect_list(F.struct("number", "n", "next", "chance", "follow")).alias("answers"))
+    answers = asked.join(scores, "word").groupBy("block").agg(*[F.collect_list(c).alias(c) for c in ("number", "own", "after")])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                keys, answer = (batch.column(c).slice(i, 1).flatten() for c in (0, 3))
+                keys, place, own, after = (batch.column(c).slice(i, 1).flatten() for c in (0, 3, 4, 5))
                 count, tokens, short = unpack(batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), [np.int64, np.int32, np.int32])
-                parts = [np.asarray(p) for p in answer.flatten()] if len(answer) else [np.zeros(0, int)] * 5
-                order = np.argsort(parts[0])
-                seen, following_word, chance, follow = (p[order] for p in parts[1:])
+                order = np.argsort(np.asarray(place))
+                (seen, chance), (following_word, follow) = (take_apart(np.asarray(a)[order]) for a in (own, after))
                 rows = np.repeat(np.arange(len(count)), count)
 
                 # What the word before leaves to the others, and gives to the word that usually follows it.
@@ -348,7 +363,9 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
                 )
 
     kind = dict(docs.dtypes)[key]
-    joined = matrix.select("block", "keys", "size", "packed").join(answers, "block", "left").select("keys", "size", "packed", "answers")
+    joined = matrix.select("block", "keys", "size", "packed").join(answers, "block", "left").select(
+        "keys", "size", "packed", "number", "own", "after"
+    )
     done = joined.mapInArrow(summed, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
     return done.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
