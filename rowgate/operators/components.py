@@ -79,12 +79,12 @@ def connected_components(nodes: DataFrame, node_col: str, key_cols) -> DataFrame
     for key, name in zip(key_cols, least, strict=True):
         groups = nodes.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(node_col).alias(name))
         tied = tied.join(groups, key, "left")
-    tied = materialize(tied.select(node_col, *least, F.coalesce(*least, F.col(node_col)).alias("node")), "tied")
-    pairs = [tied.select("node", F.col(name).alias("other")).distinct() for name in least[1:]]
+    tied = materialize(tied.select(node_col, *least, F.coalesce(*least, F.col(node_col)).alias("_tie")), "tied")
+    pairs = [tied.select("_tie", F.col(name).alias("_other")).distinct() for name in least[1:]]
     if not pairs:
-        return tied.select(node_col, F.col("node").alias(LABEL))
+        return tied.select(node_col, F.col("_tie").alias(LABEL))
     links = pairs[0]
     for more in pairs[1:]:
         links = links.unionByName(more)
-    labels = linked_components(links, "node", "other")
-    return tied.join(labels, "node", "left").select(node_col, F.coalesce(LABEL, "node").alias(LABEL))
+    labels = linked_components(links, "_tie", "_other").withColumnRenamed("node", "_tie")
+    return tied.join(labels, "_tie", "left").select(node_col, F.coalesce(LABEL, "_tie").alias(LABEL))

@@ -206,7 +206,3 @@ def run_spec(
     for flow in spec.get("dataflows", []):
         runs.append(run_flow(spark, flow, read_source, base_uri, run_time))
     return runs
-
-
-def parse_spec(text: str) -> dict:
-    return json.loads(text)

@@ -154,7 +154,7 @@ def restart_after_stop(
     write_files(ko, location(state_dir, "/data/output/discards/person/raw-ko"), "JSON", "APPEND")
     started = timestamp_literal(run_time)
     attempts = pending.select(
-        (F.lit(int(run_time.timestamp() * 1000)) * F.lit(1_000_000) + F.col("file_id") % F.lit(1_000_000)).alias("attempt_id"),
+        F.xxhash64(F.lit(int(run_time.timestamp() * 1_000_000)), F.col("file_id")).alias("attempt_id"),
         "file_id",
         F.lit("person_intake").alias("flow_name"),
         F.lit("committed").alias("status"),
@@ -197,14 +197,17 @@ def partitioned_reject_archive(spark: SparkSession, tables_dir: str, root: str |
     dated = ko.withColumn("day", utc_date(F.col("landed_at"))).drop("landed_at")
     root = root or location(run_folder(spark, "reject-archive"), "/archive/person")
     archive_days(dated, root)
-    back = spark.read.option("basePath", root).json(root)
-    return back.groupBy(F.col("day").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("rejects"))
+    back = spark.read.schema("line_id BIGINT, day DATE").option("basePath", root).json(root)
+    return back.groupBy("day").agg(F.count(F.lit(1)).alias("rejects"))
 
 
 def archive_days(df: DataFrame, root: str) -> None:
-    """Write ``df`` as JSON under ``root/day=...``, replacing only the days present."""
+    """Write ``df`` as JSON under ``root/day=...``, replacing only the days present.
+
+    Rows of a day are brought together, and a day with many rows is split over several tasks.
+    """
     (
-        df.repartition("day")
+        df.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

@@ -114,7 +114,7 @@ def person_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     nk = name_key(F.col("name"))
     identity = F.when(
         (nk != "") & nk.isNotNull() & F.col("age").isNotNull(),
-        F.to_json(F.struct(nk.alias("n"), office_code(F.col("office")).alias("o"), F.col("age").alias("a"))),
+        F.md5(F.to_json(F.struct(nk.alias("n"), office_code(F.col("office")).alias("o"), F.col("age").alias("a")))),
     )
     nodes = ok.select("line_id", F.col("id").alias("id_key"), identity.alias("identity_key"))
     comps = connected_components(nodes, "line_id", ["id_key", "identity_key"])

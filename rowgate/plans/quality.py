@@ -344,9 +344,8 @@ def approx_top_offices(spark: SparkSession, tables_dir: str, min_share: float =
     """
     ok = valid_records(spark, tables_dir).select(office_code_or_null(F.col("office")).alias("office_code"))
     counts = ok.groupBy("office_code").agg(F.count(F.lit(1)).alias("records"))
-    total = F.sum("records").over(Window.partitionBy())
+    total = ok.count()
     return (
-        counts.withColumn("_n", total)
-        .filter(F.col("office_code").isNotNull() & (F.col("records") >= F.lit(min_share) * F.col("_n")))
+        counts.filter(F.col("office_code").isNotNull() & (F.col("records") >= min_share * total))
         .select("office_code", F.col("records").cast("double").alias("est_records"))
     )

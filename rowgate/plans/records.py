@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.messages import person_message
 from rowgate.functions.rules import Rule, rules_of, violated
+from rowgate.functions.times import timestamp_literal
 from rowgate.operators.fields import add_fields
 from rowgate.operators.validate import ERRORS_COLUMN, INTAKE_RULES, annotate, validate_fields
 from rowgate.plans.common import REPORT_RUN_TIME, checked_records, flat_record, records
-from rowgate.functions.times import timestamp_literal
+from rowgate.sinks.topics import KAFKA_SERVERS_CONF, KafkaTopics
 
 
 def scan_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,9 +123,19 @@ def kafka_records(valid: DataFrame, topic: str = "person") -> DataFrame:
     return valid.select(F.lit(topic).alias("topic"), person_message().alias("value"))
 
 
-def sink_kafka_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The records handed to the message writer for the person topic."""
-    return kafka_records(valid_records(spark, tables_dir))
+def sink_kafka_records(spark: SparkSession, tables_dir: str, topics=None) -> DataFrame:
+    """The records handed to the message writer for the person topic.
+
+    They are published through ``topics``, or to the broker that the session
+    names.  Without either, the records are only returned.
+    """
+    messages = kafka_records(valid_records(spark, tables_dir))
+    servers = spark.conf.get(KAFKA_SERVERS_CONF, None)
+    if topics is None and servers:
+        topics = KafkaTopics(servers)
+    if topics is not None:
+        topics.publish(messages)
+    return messages
 
 
 def address_topics(messages: DataFrame, topics) -> DataFrame:
@@ -187,7 +198,3 @@ def keyed_message_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").cast("string").alias("key"),
         person_message().alias("value"),
     )
-
-
-def stamped(df: DataFrame, run_time) -> DataFrame:
-    return df.withColumn("dt", timestamp_literal(run_time))

@@ -41,8 +41,3 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for the outputs of one run."""
     return f"{shared_root(spark)}/rowgate-runs/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    shared_root(spark)

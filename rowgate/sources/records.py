@@ -30,7 +30,9 @@ RECORD_FIELDS = ("id", "name", "age", "office", "ts", "addr", "corrupt_text")
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = ", ".join(f"{k} VARIANT" for k in RECORD_KEYS) + f", {_CORRUPT} STRING"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Only what the JSON standard allows: no single quotes, no NaN or Infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **_STRICT}
 
 BLANK_PATTERN = r"^[ \t\r]*$"
 
@@ -136,14 +138,8 @@ def raw_values(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     objects = lines.filter(~is_blank(line)).select(
         *keep,
-        F.from_json(without_bom(line), "MAP<STRING, VARIANT>").alias("_m"),
+        F.from_json(without_bom(line), "MAP<STRING, VARIANT>", _STRICT).alias("_m"),
     )
     return objects.filter(F.col("_m").isNotNull()).select(
         *keep, F.explode(F.col("_m")).alias("key", "value")
     )
-
-
-def non_corrupt_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lines that parse into a record which is not corrupt."""
-    line = F.col(line_col)
-    return lines.filter(~is_blank(line)).filter(~is_corrupt(parse_json_object(line)))

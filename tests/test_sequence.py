@@ -51,7 +51,7 @@ def test_components_with_hot_key(spark):
     rows = [(i, 0 if i % 3 else None, i // 2 if i % 3 == 0 else None) for i in range(600)]
     rows += [(1000, None, None), (1001, 77, None), (1002, 77, 5000), (1003, None, 5000)]
     df = spark.createDataFrame(rows, "node LONG, a LONG, b LONG")
-    got = {r.node: r.component for r in connected_components(df, "node", ["a", "b"], heavy_share=0.05).collect()}
+    got = {r.node: r.component for r in connected_components(df, "node", ["a", "b"]).collect()}
     parent = {r[0]: r[0] for r in rows}
 
     def find(x):
