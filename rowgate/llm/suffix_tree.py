@@ -20,10 +20,11 @@ corpus once.
 The longest contexts reach over a word to the next one.  A word is retained as such
 a state when one word follows it so often that this diverges from every word's
 overall frequency; the state predicts that word, and leaves the rest to the others.
-These states know the passages that occur in several texts.  Counts and
+These states know the passages that occur in several texts.  To find the usual next
+word, every pair of neighbouring words is counted over the whole corpus.  Counts and
 probabilities then return to the documents by *blocks*: a block is some thousand
 documents with a list of their distinct words, and asks for each of these once.
-Only that list is shuffled, not every word of every document.
+Only that list and the block's distinct pairs are shuffled, not every word of every document.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.llm.tables import documents, materialize, training_side
-from rowgate.llm.words import Words, blocks, gather, offsets_of, pack, unpack
+from rowgate.llm.words import Words, blocks, gather, mix, offsets_of, pack, unpack
 
 DEPTH = 5
 LEAST_SHARE = 2e-6
@@ -54,6 +55,10 @@ DISCOUNT = 0.5
 ADDED = 0.1
 #: Documents are grouped into blocks of about this many bytes.
 BLOCK_BYTES = 8_000_000
+#: Pairs of words are summed in buckets of about this many.
+PAIRS_AT_ONCE = 1_000_000
+#: The pairs of a word with more than this share of all words are spread over all buckets.
+SPREAD_SHARE = 1e-4
 
 #: White space never occurs inside words, so it can mark where a word begins and stops, and a text ends.
 BEGIN, STOP, END = 0x0B, 0x20, 0x0A
@@ -184,18 +189,80 @@ def follow_chance(counts: np.ndarray, times: np.ndarray, most: float) -> np.ndar
     return np.where(retained, np.minimum(k, n) - DISCOUNT, 0) / n
 
 
-def following(number: np.ndarray, together: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each of ``size`` words, the word that follows it most often, and how often.
+#: What a packed block holds: the number of words of each document, their numbers, the short hash of each
+#: distinct word, and which documents are for learning.
+_BLOCK = [np.int64, np.int32, np.int32, np.bool_]
+#: What a packed bucket of pairs holds: hashes of words, how many next words each has, their short hashes and counts.
+_PAIRS = [np.int64, np.int32, np.int32, np.int32]
 
-    ``together`` tells for every word of a text but the last whether the next one belongs to the same text.
+
+def neighbours(count: np.ndarray, number: np.ndarray, learning: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of neighbouring words in the learning texts of a block: word, next word, and how often."""
+    rows = np.repeat(np.arange(len(count)), count)
+    together = (rows[1:] == rows[:-1]) & learning[rows[1:]]
+    pairs, times = np.unique(number[:-1][together].astype(np.int64) * size + number[1:][together], return_counts=True)
+    return pairs // max(size, 1), pairs % max(size, 1), times
+
+
+def most_frequent_next(word: np.ndarray, after: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add up equal pairs; for each word, the next word with the highest sum (of equal ones the largest), and that sum."""
+    if not len(word):
+        return word, after, times
+    order = np.lexsort((after, word))
+    word, after, times = word[order], after[order], times[order]
+    first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (after[1:] != after[:-1])]))
+    word, after, times = word[first], after[first], np.add.reduceat(times.astype(np.int64), first)
+    order = np.lexsort((after, times, word))
+    word, after, times = word[order], after[order], times[order]
+    last = np.concatenate([word[1:] != word[:-1], [True]])
+    return word[last], after[last], times[last]
+
+
+def usual_next(matrix: DataFrame, vocabulary: DataFrame, words: int) -> DataFrame:
+    """The word that follows each word most often in all learning texts: ``hash``, ``next`` (a short hash), ``times``.
+
+    ``vocabulary`` has each ``word`` and its count ``n``; all counts add up to ``words``.
     """
-    pairs, times = np.unique(number[:-1][together] * size + number[1:][together], return_counts=True)
-    order = np.lexsort((times, pairs // size))
-    pairs, times = pairs[order], times[order]
-    last = np.flatnonzero(np.diff(pairs // size, append=-1))
-    follower, often = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    follower[pairs[last] // size], often[pairs[last] // size] = pairs[last] % size, times[last]
-    return follower, often
+    buckets = max(1, -(-words // PAIRS_AT_ONCE))
+    hashed = F.xxhash64("word").alias("hash")
+    spread = np.sort(np.asarray(vocabulary.filter(F.col("n") > SPREAD_SHARE * words).select(hashed).toArrow()["hash"], np.int64))
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                hashes = np.asarray(batch.column(0).slice(i, 1).flatten())
+                count, number, short, learning = unpack(batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), _BLOCK)
+                word, after, times = neighbours(count, number, learning, len(hashes))
+                if not len(word):
+                    continue
+                apart = (find(spread, hashes) >= 0)[word]
+                word, after = hashes[word], short[after]
+                bucket = mix(word.view(np.uint64) + np.where(apart, after, 0).astype(np.uint64)) % np.uint64(buckets)
+                order = np.lexsort((after, word, bucket))
+                word, after, times, bucket = word[order], after[order], times[order], bucket[order]
+                found, cuts = np.unique(bucket, return_index=True)
+                out = []
+                for lo, hi in zip(cuts, [*cuts[1:], len(word)], strict=True):
+                    first = np.flatnonzero(np.concatenate([[True], word[lo + 1 : hi] != word[lo : hi - 1]]))
+                    values = [word[lo:hi][first], np.diff(first, append=hi - lo), after[lo:hi], times[lo:hi]]
+                    out.append(pack([v.astype(k, copy=False) for v, k in zip(values, _PAIRS, strict=True)]))
+                columns = [pa.array(found.astype(np.int32)), pa.array([n for n, _ in out], pa.int32()), pa.array([v for _, v in out], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "size", "packed"])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            for size, packed in zip(batch.column(1), batch.column(2), strict=True):
+                word, followers, after, times = unpack(size.as_py(), packed.as_py(), _PAIRS)
+                parts.append((np.repeat(word, followers), after, times))
+        if parts:
+            columns = most_frequent_next(*(np.concatenate(p) for p in zip(*parts, strict=True)))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hash", "next", "times"])
+
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    pairs = matrix.select(hashes, "size", "packed").mapInArrow(dealt, "bucket int, size int, packed binary")
+    best = pairs.repartitionById(buckets, F.col("bucket")).mapInArrow(added, "hash long, next int, times long")
+    return best.groupBy("hash").agg(F.max(F.struct("times", "next")).alias("_u")).select("hash", "_u.next", "_u.times")
 
 
 def pair_up(whole: np.ndarray, real: np.ndarray) -> np.ndarray:
@@ -256,8 +323,8 @@ def grow_tree(vocabulary: DataFrame, texts: int) -> SuffixTree:
 
 def _word_blocks(texts: DataFrame) -> DataFrame:
     """Documents by blocks: ``keys``, the distinct ``words`` of the block, and for each word how often it was
-    ``seen`` in learning texts, the short hash of the word that came ``next`` most often there, and how many
-    ``times``.  ``packed`` has the words of each document by their numbers, and all short hashes."""
+    ``seen`` in learning texts.  ``packed`` has the words of each document by their numbers, all short hashes, and
+    which documents are for learning."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", BLOCK_BYTES):
@@ -268,10 +335,8 @@ def _word_blocks(texts: DataFrame) -> DataFrame:
             rank[order] = np.arange(len(order))
             number, example = rank[number], example[order]
             learning = np.asarray(block.column(2).cast(pa.int8())).astype(bool)
-            rows = words.rows()
-            seen = np.bincount(number[learning[rows]], minlength=len(order))
+            seen = np.bincount(number[learning[words.rows()]], minlength=len(order))
             short = (hashes[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            follower, times = following(number, (rows[1:] == rows[:-1]) & learning[rows[1:]], len(order))
             size = words.end[example] - words.start[example]
             body = gather(words.data, words.start[example], size)
             offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
@@ -280,17 +345,15 @@ def _word_blocks(texts: DataFrame) -> DataFrame:
             def single(values: pa.Array) -> pa.Array:
                 return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
-            packed_size, packed = pack([words.per_row().astype(np.int64), number.astype(np.int32), short])
+            packed_size, packed = pack([words.per_row().astype(np.int64), number.astype(np.int32), short, learning])
             yield pa.RecordBatch.from_arrays(
                 [single(block.column(0)), single(distinct), single(pa.array(seen.astype(np.int64))),
-                 single(pa.array(short[follower] if len(short) else short)), single(pa.array(times)),
                  pa.array([packed_size], pa.int64()), pa.array([packed], pa.binary())],
-                names=["keys", "words", "seen", "next", "times", "size", "packed"],
+                names=["keys", "words", "seen", "size", "packed"],
             )
 
     kind = dict(texts.dtypes)["key"]
-    lists = "words array<binary>, seen array<long>, next array<int>, times array<long>"
-    return texts.mapInArrow(listed, f"keys array<{kind}>, {lists}, size long, packed binary")
+    return texts.mapInArrow(listed, f"keys array<{kind}>, words array<binary>, seen array<long>, size long, packed binary")
 
 
 def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -305,12 +368,9 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     matrix = materialize(_word_blocks(texts).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-    listed = matrix.select(F.explode(F.arrays_zip("words", "seen", "next", "times")).alias("_w"))
-    listed = listed.select(F.col("_w.words").alias("word"), "_w.seen", "_w.next", "_w.times")
+    listed = matrix.select(F.explode(F.arrays_zip("words", "seen")).alias("_w")).select(F.col("_w.words").alias("word"), "_w.seen")
     # Blocks list each word once already, so rows go to their word's task straight away and are added up there.
-    pairs = listed.repartition("word").groupBy("word", "next").agg(F.sum("seen").alias("n"), F.sum("times").alias("times"))
-    usual = F.max(F.struct("times", "next"))
-    vocabulary = pairs.groupBy("word").agg(F.sum("n").alias("n"), usual.alias("_u")).select("word", "n", "_u.next", "_u.times")
+    vocabulary = listed.repartition("word").groupBy("word").agg(F.sum("seen").alias("n"))
     vocabulary = materialize(vocabulary, "vocabulary")
     ends = docs.filter(learn).count()
     words, known, top = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.max("n")).first()
@@ -328,7 +388,11 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
             columns = [pair_up(np.asarray(block.column(1)), chance), pair_up(usual, follow)]
             yield pa.RecordBatch.from_arrays([block.column(0), *map(pa.array, columns)], names=["word", "own", "after"])
 
-    scores = vocabulary.mapInArrow(scored, "word binary, own long, after long")
+    usual = usual_next(matrix, vocabulary, words)
+    known_next = vocabulary.join(usual, F.xxhash64("word") == usual["hash"], "left").select(
+        "word", "n", F.coalesce("next", F.lit(0)).alias("next"), F.coalesce("times", F.lit(0)).alias("times")
+    )
+    scores = known_next.mapInArrow(scored, "word binary, own long, after long")
     asked = matrix.select("block", F.posexplode("words").alias("number", "word"))
     answers = asked.join(scores, "word").groupBy("block").agg(*[F.collect_list(c).alias(c) for c in ("number", "own", "after")])
 
@@ -336,7 +400,7 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
         for batch in batches:
             for i in range(batch.num_rows):
                 keys, place, own, after = (batch.column(c).slice(i, 1).flatten() for c in (0, 3, 4, 5))
-                count, tokens, short = unpack(batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), [np.int64, np.int32, np.int32])
+                count, tokens, short, _ = unpack(batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), _BLOCK)
                 order = np.argsort(np.asarray(place))
                 (seen, chance), (following_word, follow) = (take_apart(np.asarray(a)[order]) for a in (own, after))
                 rows = np.repeat(np.arange(len(count)), count)

@@ -241,6 +241,24 @@ def test_suffix_tree_scores(spark, tables):
     assert copies and all(r.score > r.base_score / 2 for r in copies)
 
 
+def test_usual_next_word_is_counted_over_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "PAIRS_AT_ONCE", 10)
+    # In each text another word comes most often after "a", but "z" does over all texts.
+    texts = [f"a w{i} a w{i} a w{i} a z a z q{i} r{i}" for i in range(5)]
+    rows = spark.createDataFrame([(i, t, True) for i, t in enumerate([*texts, "a n a n a n a n a n a n"])], "key long, text string, learn boolean")
+    monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 1)
+    blocks = suffix_tree._word_blocks(rows.repartition(3)).cache()
+    pairs = collections.Counter(p for r in rows.collect() for p in itertools.pairwise(r.text.split()))
+    counts = collections.Counter(w for r in rows.collect() for w in r.text.split())
+    vocabulary = spark.createDataFrame([(w.encode(), n) for w, n in counts.items()], "word binary, n long")
+    for share in (1e-4, 1.0):
+        monkeypatch.setattr(suffix_tree, "SPREAD_SHARE", share)
+        usual = suffix_tree.usual_next(blocks, vocabulary, sum(counts.values()))
+        got = {bytes(r.word).decode(): r.times for r in vocabulary.join(usual, F.xxhash64("word") == usual["hash"]).collect()}
+        assert got == {w: max(n for (a, _), n in pairs.items() if a == w) for w in {a for a, _ in pairs}}
+        assert got["a"] == 10
+
+
 def test_suffix_tree_chances_add_up_to_one():
     strings, counts = [], []
     text = b"\x0babab \x0babba \x0bb " * 20
