@@ -265,18 +265,20 @@ def usual_next(matrix: DataFrame, vocabulary: DataFrame, words: int) -> DataFram
     return best.groupBy("hash").agg(F.max(F.struct("times", "next")).alias("_u")).select("hash", "_u.next", "_u.times")
 
 
-def pair_up(whole: np.ndarray, real: np.ndarray) -> np.ndarray:
-    """An integer and a real number of 32 bits each as one long, to keep shuffled rows small."""
-    both = np.empty((len(whole), 2), np.int32)
-    both[:, 0] = np.minimum(whole, 2**31 - 1)
-    both[:, 1] = real.astype(np.float32).view(np.int32)
-    return both.view(np.int64).reshape(-1)
+def pair_up(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two values of 32 bits each as one long, to keep shuffled rows small."""
+    return np.stack([first.view(np.int32), second.view(np.int32)], axis=1).view(np.int64).reshape(-1)
 
 
-def take_apart(both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers that ``pair_up`` put together."""
+def take_apart(both: np.ndarray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values that ``pair_up`` put together: of the given ``kind``, and real numbers."""
     halves = np.ascontiguousarray(both, np.int64).view(np.int32).reshape(-1, 2)
-    return halves[:, 0].astype(np.int64), np.ascontiguousarray(halves[:, 1]).view(np.float32).astype(float)
+    return np.ascontiguousarray(halves[:, 0]).view(kind), np.ascontiguousarray(halves[:, 1]).view(np.float32).astype(float)
+
+
+def own_values(counts: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Counts of words and their log10 probabilities as longs.  Counts are real numbers here, which have no upper limit."""
+    return pair_up(counts.astype(np.float32), chance.astype(np.float32))
 
 
 def _frequent(vocabulary: DataFrame, length: int, shorter: np.ndarray | None, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -385,7 +387,7 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
             chance = smoothed(np.asarray(block.column(1)), tree.spell(block.column(0)), train_tokens, kinds)
             follow = follow_chance(np.asarray(block.column(1)), np.asarray(block.column(3)), most)
             usual = np.where(follow > 0, np.asarray(block.column(2)), 0)
-            columns = [pair_up(np.asarray(block.column(1)), chance), pair_up(usual, follow)]
+            columns = [own_values(np.asarray(block.column(1)), chance), pair_up(usual.astype(np.int32), follow.astype(np.float32))]
             yield pa.RecordBatch.from_arrays([block.column(0), *map(pa.array, columns)], names=["word", "own", "after"])
 
     usual = usual_next(matrix, vocabulary, words)
@@ -402,7 +404,8 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
                 keys, place, own, after = (batch.column(c).slice(i, 1).flatten() for c in (0, 3, 4, 5))
                 count, tokens, short, _ = unpack(batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), _BLOCK)
                 order = np.argsort(np.asarray(place))
-                (seen, chance), (following_word, follow) = (take_apart(np.asarray(a)[order]) for a in (own, after))
+                seen, chance = take_apart(np.asarray(own)[order], np.float32)
+                following_word, follow = take_apart(np.asarray(after)[order], np.int32)
                 rows = np.repeat(np.arange(len(count)), count)
 
                 # What the word before leaves to the others, and gives to the word that usually follows it.
@@ -415,7 +418,7 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
                 last = np.cumsum(count)[count > 0] - 1
                 ending = np.full(len(count), end_score)
                 ending[count > 0] += np.log10(1 - follow[tokens[last]])
-                base = np.log10((seen + ADDED) / whole)[tokens]
+                base = np.log10((seen.astype(float) + ADDED) / whole)[tokens]
 
                 def total(values: np.ndarray, rows=rows, n=len(count)) -> np.ndarray:
                     return np.bincount(rows, values, minlength=n)

@@ -259,6 +259,12 @@ def test_usual_next_word_is_counted_over_all_blocks(spark, monkeypatch):
         assert got["a"] == 10
 
 
+def test_counts_of_very_frequent_words_are_kept():
+    counts = np.array([0, 1, 3_000_000, 5 * 10**9, 10**12])
+    seen, chance = suffix_tree.take_apart(suffix_tree.own_values(counts, np.full(5, -2.5)), np.float32)
+    assert seen == pytest.approx(counts) and (chance == -2.5).all()
+
+
 def test_suffix_tree_chances_add_up_to_one():
     strings, counts = [], []
     text = b"\x0babab \x0babba \x0bb " * 20
