@@ -25,7 +25,7 @@ from rowgate.llm.tables import documents
 from rowgate.llm.words import blocks
 from rowgate.session import run_folder
 
-RULE_VERSION = "2"
+RULE_VERSION = "3"
 
 #: Kinds in the order in which spans with the same start are listed.
 BASE_KINDS = ("assign", "access", "hex")
@@ -39,12 +39,26 @@ ASSIGN_LENGTH = 6
 #: A keyword's beginning must occur for ASSIGN to match, and is much faster to look for.
 KEYWORDS = ("passw", "secret", "token", "apikey", "api_key")
 
+#: A private key runs from its BEGIN line to its END line.  Where that is missing, the key ends with its base64
+#: text: long runs, between line breaks (also escaped or quoted ones), and a shorter last one.  Text that
+#: follows without an empty line can lose its first word that way, but no part of the key stays.
+PRIVATE_KEY = re.compile(
+    r"""-----BEGIN\x20(?:[A-Z0-9]+\x20){0,3}PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    (?: (?:(?!-----BEGIN\x20).)*?-----END\x20(?:[A-Z0-9]+\x20){0,3}PRIVATE\x20KEY(?:\x20BLOCK)?-----
+      | (?: (?:\\[nrt]|[\s"'\\,;>\#*|]|\+(?=["'\s]))*+
+            (?: (?:Proc-Type|DEK-Info):\x20*[^\s\\]+ | (?:Version|Comment|Hash|Charset):[^\n\\]* | [A-Za-z0-9+/=]{16,}+ )
+        )++
+        (?: (?:\\r)?(?:\\n)?["'\x20+,]*\r?\n?[\x20\t"'>\#*|]*+ [A-Za-z0-9+/=]{1,15}+ )?
+    )?""",
+    re.S | re.X,
+)
+
 #: Runs of a character class: a shorter run holds no match, so the length stands in the pattern.
 PATTERNS = {
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"[0-9a-f]{24,}"),
-    "url_login": re.compile(r"(?<=://)[^\s/:@]{1,256}:[^\s/:@]{1,256}(?=@)"),
-    "private_key": re.compile(r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----"),
+    "url_login": re.compile(r"(?<=://)[^\s/:@]++:[^\s/:@]++(?=@)"),
+    "private_key": PRIVATE_KEY,
     "github": re.compile(r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     "jwt": re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 }

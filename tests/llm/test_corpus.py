@@ -87,6 +87,28 @@ def test_secrets_found_once_per_text_and_joined_to_every_copy(spark, tmp_path):
     assert secret_scan.read_ledger(spark, ledger).count() == 2 * (scanned + 1)
 
 
+def test_no_part_of_a_private_key_survives_masking(spark, tmp_path):
+    # The keys and the login below are random letters, made up for this test.
+    rnd = random.Random(3)
+    lines = ["".join(rnd.choices("ABCDEFGHabcdefgh0123456789+/", k=n)) for n in (64, 64, 64, 10)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body, header = "\n".join(lines), "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+    texts = [
+        f"before {begin}\n{body}\n{end} after", f"before {begin}\n{header}{body}\n{end} after",
+        f"before {begin}\n{body}\n\n after", f"before {begin}\n{header}{body}\n\n after", f"before {begin}\n{body}",
+        "before " + "\\n".join([begin, *lines, end]) + " after", "before " + "\\n".join([begin, *lines]) + '" after',
+        f"before {begin}\n{body}\n\n {begin}\n{body}\n{end} after", f"before {begin} {' '.join(lines)} {end} after",
+        f"before {begin} {' '.join(lines)}", "before " + '" +\n  "'.join([begin, *lines]) + '"; after',
+    ]
+    texts.append(f"before http://{'u' * 300}:{lines[0].replace('/', '') * 9}@host after")
+    rows = spark.createDataFrame(list(enumerate(texts)), "path int, text string")
+    found = secret_scan.scan_versions(rows, "text", f"{tmp_path}/keys")
+    for row in found.select("text", secret_scan.masked(F.col("text"), F.col("findings")).alias("m")).collect():
+        assert row.m.startswith("before ") and row.m.endswith("after") == row.text.endswith("after")
+        assert not any(part in row.m for line in lines for part in (line[:8], line[-8:])), row.m
+    assert secret_scan.find_secrets(f"the line {begin} starts a key") == [(9, 9 + len(begin), "private_key")]
+
+
 def test_token_counts_equal_the_tokenizers(docs, tables, spark):
     import os
 
