@@ -9,7 +9,9 @@ travels as one packed string (a super-k-mer).  Each bucket unpacks its strings,
 sorts the windows and compares.
 
 The word order puts long words first.  They are rare, so no bucket fills up
-with the windows around a frequent word.  A string that several documents of a
+with the windows around a frequent word.  Where a long word is frequent all the
+same, such as a link on many pages, its windows travel one by one, each to the
+bucket of its own content.  A string that several documents of a
 block share travels once for all of them, which keeps passages that stand in a
 large part of the corpus small.
 """
@@ -30,6 +32,8 @@ from rowgate.llm.words import WORD_FACTOR, Words, blocks, gather, mix, pack, pow
 WINDOW = 13
 #: Bytes of text per bucket: its windows are sorted in one task's memory.
 BUCKET_BYTES = 8_000_000
+#: A minimiser with more different windows than this (at most twice as many) doesn't keep them in one bucket.
+CROWD = 1_000_000
 #: Documents without an id count as later than all others.
 NO_ID = 2**63 - 1
 #: A word's hash loses one bit per byte of length, up to this many.
@@ -53,24 +57,60 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 _KINDS = [np.uint8, np.int32, np.int32, np.int64, np.int64, np.int32]
 
 
-def pack_windows(block: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
-    """The windows of a block (``id``, ``key``, ``text``) as packed strings, one row per bucket."""
-    words = Words(block.column(2))
-    hashes, rows = words.hashes(), words.rows()
+def window_runs(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that share a minimiser: first word, the word after the last one, and the minimiser."""
     if len(words) < window:
-        return pa.RecordBatch.from_pylist([], pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("packed", pa.binary())]))
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    rows = words.rows()
     lengths = np.minimum(words.end - words.start, LENGTH_BITS).astype(np.uint64)
     least = sliding_min(hashes >> lengths, window)
     valid = rows[: len(least)] == rows[window - 1 :]
     same = np.zeros(len(least) + 1, bool)  # window i has the minimiser of window i - 1
     same[1:-1] = valid[1:] & valid[:-1] & (least[1:] == least[:-1])
     first = np.flatnonzero(valid & ~same[:-1])
-    stop = np.flatnonzero(valid & ~same[1:]) + window  # first word after the last window
+    return first, np.flatnonzero(valid & ~same[1:]) + window, least[first]
+
+
+def contents(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of the words ``first`` to ``stop`` (exclusive) of each run, the same wherever they stand."""
+    up, down = powers(WORD_FACTOR, len(hashes))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])])
+    return mix((sums[stop] - sums[first]) * down[first]) + (stop - first).astype(np.uint64)
+
+
+def crowds(block: pa.RecordBatch, window: int, total: int, most: int) -> pa.RecordBatch:
+    """Minimisers with more than the block's share of ``most`` windows, by its part of all ``total`` bytes.
+
+    A minimiser has ``most`` windows at most in all the blocks that leave it out.  Equal runs count once.
+    """
+    words = Words(block.column(2))
+    hashes = words.hashes()
+    first, stop, least = window_runs(words, hashes, window)
+    _, distinct = np.unique(contents(hashes, first, stop), return_index=True)
+    found, where = np.unique(least[distinct], return_inverse=True)
+    n = np.bincount(where, (stop - first - window + 1)[distinct], minlength=len(found)).astype(np.int64)
+    many = n * total > most * len(words.data)
+    return pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(n[many])], names=["least", "n"])
 
-    up, down = powers(WORD_FACTOR, len(words))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(words)])])
-    content = mix((sums[stop] - sums[first]) * down[first]) + (stop - first).astype(np.uint64)
-    bucket = (mix(least[first]) % np.uint64(buckets)).astype(np.int64)
+
+def pack_windows(block: pa.RecordBatch, window: int, buckets: int, crowded: np.ndarray) -> pa.RecordBatch:
+    """The windows of a block (``id``, ``key``, ``text``) as packed strings, one row per bucket.
+
+    The windows of the minimisers in ``crowded`` are strings of their own, dealt out by their content.
+    """
+    words = Words(block.column(2))
+    hashes, rows = words.hashes(), words.rows()
+    first, stop, least = window_runs(words, hashes, window)
+    if not len(first):
+        return pa.RecordBatch.from_pylist([], pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("packed", pa.binary())]))
+    alone = np.isin(least, crowded)
+    count = np.where(alone, stop - first - window + 1, 1)
+    number = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+    alone, least = np.repeat(alone, count), np.repeat(least, count)
+    first = np.repeat(first, count) + number
+    stop = np.where(alone, first + window, np.repeat(stop, count))
+    content = contents(hashes, first, stop)
+    bucket = (mix(np.where(alone, content, least)) % np.uint64(buckets)).astype(np.int64)
     order = np.lexsort((content, bucket))
     first, stop, content, bucket = first[order], stop[order], content[order], bucket[order]
     new = np.concatenate([[True], (content[1:] != content[:-1]) | (bucket[1:] != bucket[:-1])])[: len(first)]
@@ -158,9 +198,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", t
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
 
+    most = CROWD
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            yield crowds(block, window, total, most)
+
+    # Each of them has more windows than CROWD, which bounds their number.
+    windows = keyed.mapInArrow(counted, "least long, n long").groupBy("least").agg(F.sum("n").alias("n"))
+    crowded = np.asarray(windows.filter(F.col("n") > most).select("least").toArrow()["least"], np.int64).view(np.uint64)
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            yield pack_windows(block, window, buckets)
+            yield pack_windows(block, window, buckets, crowded)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = ((s.as_py(), p.as_py()) for b in batches for s, p in zip(b.column(1), b.column(2), strict=True))

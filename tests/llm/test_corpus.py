@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +188,30 @@ def test_large_buckets_are_cut_into_cells(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_windows_around_a_frequent_long_word_are_spread(spark, monkeypatch):
+    rnd = random.Random(8)
+    link = "https://example.org/" + "x" * 40
+    texts = [[*rnd.choices("abcdefghijk", k=12), link, *rnd.choices("lmnopqrstuv", k=12)] for _ in range(300)]
+    texts += texts[:20]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 5_000)
+    monkeypatch.setattr(passages, "CROWD", 200)
+    got = {r.doc_id: r.n_removed for r in passages.remove_repeats(rows).collect()}
+    assert got == {i: 25 if i >= 300 else 0 for i in range(320)}
+
+    block = pa.RecordBatch.from_pydict({"id": range(320), "key": range(320), "text": [" ".join(t) for t in texts]})
+    found = passages.crowds(block, 13, block.column(2).nbytes, 200).column(0).to_numpy().view(np.uint64)
+    assert len(found) == 1
+
+    def windows(crowded):
+        packed = passages.pack_windows(block, 13, 50, crowded)
+        strings = [passages.unpack(n.as_py(), v.as_py(), passages._KINDS) for n, v in zip(packed.column(1), packed.column(2), strict=True)]
+        return [len(data.tobytes().split(link.encode())) - 1 if len(crowded) else 13 * len(sizes) for data, sizes, *_ in strings]
+
+    assert max(windows(found[:0])) == sum(windows(found)) == 13 * 300
+    assert max(windows(found)) < 13 * 300 / 10
+
+
 def test_repeated_passages(docs):
     words = {r[0]: WORD.findall(r[1] or "") for r in TEXTS}
     first = {}
