@@ -7,8 +7,9 @@ text and the training texts; the Nystroem method replaces these by a fixed
 number of *landmark* texts.  One ridge regression per language on that basis
 gives a linear rule, so scoring a batch of texts is two matrix products.
 
-Training uses at most TRAIN_ROWS labelled texts (whole texts, reduced to their
-n-grams on the executors); scoring reads all texts in full.
+Training uses about TRAIN_ROWS different labelled texts, and more where there are so
+many languages that each would have fewer than TRAIN_EACH (whole texts, reduced to
+their n-grams on the executors); scoring reads all texts in full.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ GRAMS = (1, 2, 3)
 FEATURE_BITS = 13
 LANDMARKS = 192
 TRAIN_ROWS = 6000
-#: Texts with more languages than this among them can't all be learned: the most frequent are.
-LANGUAGES = 200
+#: With many languages, each has so many landmarks and training texts.
+LANDMARKS_EACH = 2
+TRAIN_EACH = 20
 RIDGE = 1.0
 ROWS_AT_ONCE = 256
 
@@ -88,18 +90,19 @@ class KernelClassifier:
     def fit(cls, found: np.ndarray, labels: list[str], landmarks: int = LANDMARKS) -> KernelClassifier:
         """Ridge regression of one language against the rest, for each language."""
         languages = sorted(set(labels))
-        rows = cls.scaled(found)
         # Landmarks alternate between the languages, so that rare ones have some too.
         rank: dict[str, int] = {}
         order = []
         for i, label in enumerate(labels):
             rank[label] = rank.get(label, -1) + 1
             order.append((rank[label], label, i))
-        marks = rows[[i for _, _, i in sorted(order)[:landmarks]]]
+        landmarks = max(landmarks, LANDMARKS_EACH * len(languages))
+        marks = cls.scaled(found[[i for _, _, i in sorted(order)[:landmarks]]])
         values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
         kept = values > 1e-6 * values.max()
         basis = vectors[:, kept] / np.sqrt(values[kept])
-        x = (rows @ marks.T) @ basis
+        kernel = [cls.scaled(found[at : at + ROWS_AT_ONCE]) @ marks.T for at in range(0, len(found), ROWS_AT_ONCE)]
+        x = np.concatenate(kernel) @ basis
         y = np.array([[float(label == k) for k in languages] for label in labels])
         per_label = y.sum(axis=0)
         importance = (y / per_label).sum(axis=1) * len(labels) / len(languages)
@@ -115,14 +118,14 @@ class KernelClassifier:
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAIN_ROWS) -> KernelClassifier | None:
     """Learn from a sample of ``labelled`` with about as many texts of each language; None without any.
 
-    The sample is drawn by a hash of the text, so reruns learn the same.
+    The sample is drawn by a hash of the text, so reruns learn the same.  Copies of a text count once.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("text != '' and lang is not null")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()
     if not counts:
         return None
-    quota = rows / len(counts)
-    share = F.create_map(*[F.lit(x) for c in counts for x in (c["lang"], min(1.0, quota / c["count"]))])
+    quota = max(rows / len(counts), TRAIN_EACH)
+    shares = labelled.sparkSession.createDataFrame([(c["lang"], min(1.0, quota / c["count"])) for c in counts], "lang string, share double")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +135,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int
                 packed = [row.tobytes() for row in np.packbits(presence(part.column(0)), axis=1)]
                 yield pa.RecordBatch.from_arrays([part.column(1), pa.array(packed, pa.binary())], names=["lang", "bits"])
 
-    sample = known.filter(draw < F.element_at(share, F.col("lang")))
-    found = sorted(tuple(r) for r in sample.mapInArrow(features, "lang string, bits binary").limit(2 * rows).collect())
+    sample = known.join(F.broadcast(shares), "lang").filter(draw < F.col("share")).select("text", "lang").distinct()
+    found = sorted(tuple(r) for r in sample.mapInArrow(features, "lang string, bits binary").collect())
     if not found:
         return None
     bits = np.unpackbits(np.frombuffer(b"".join(bytes(b) for _, b in found), np.uint8).reshape(len(found), -1), axis=1)

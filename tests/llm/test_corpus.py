@@ -239,6 +239,18 @@ def test_languages_of_held_out_texts(spark, tables):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_all_languages_are_learned_beside_a_frequent_text(spark):
+    rnd = random.Random(4)
+    words = {f"l{i:03}": ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(12)] for i in range(230)}
+    rows = [(" ".join(rnd.choices(own, k=30)), lang) for lang, own in words.items() for _ in range(4)]
+    rows += [(rows[0][0], "l000")] * 3000
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), rows=500)
+    assert model.languages == sorted(words)
+    new = pa.array([" ".join(rnd.choices(own, k=30)) for own in words.values()])
+    best = model.scores(language_id.presence(new)).argmax(axis=1)
+    assert np.mean(best == np.arange(len(words))) > 0.9
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.mix_sources(docs, keep_text=False).collect()
     taken, targets = collections.Counter(), {}
