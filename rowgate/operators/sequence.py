@@ -117,3 +117,27 @@ def with_position(df: DataFrame, key_cols, order_cols, name: str = "position", s
         name, (F.row_number().over(w) + F.col("_offset")).cast("int")
     )
     return out.drop("_offset", SLICE)
+
+
+def with_next_match(df: DataFrame, key_cols, order_cols, match: Column, value_cols, name: str, slices: int | None = None) -> DataFrame:
+    """Add ``name``: the ``value_cols`` of the next row of the same key on which ``match`` holds, as a struct.
+
+    It is NULL where no later row matches.  Ties must not occur in ``key_cols + order_cols``.  A search
+    may reach over any number of rows: within a slice it is one backward scan, and only the first and
+    last key of a slice can go on in another one, so two rows per slice tell what follows.
+    """
+    key_cols, order_cols = list(key_cols), list(order_cols)
+    s = sliced(df.withColumn("_match", F.coalesce(match, F.lit(False))), key_cols, order_cols, slices)
+    group = [SLICE, *key_cols]
+    value = F.struct(*value_cols)
+
+    edges = s.groupBy(SLICE).agg(F.min(F.struct(*key_cols)).alias("a"), F.max(F.struct(*key_cols)).alias("b"))
+    edges = edges.select(SLICE, F.explode(F.array_distinct(F.array("a", "b"))).alias("k")).select(SLICE, "k.*")
+    firsts = s.filter("_match").groupBy(*group).agg(F.min_by(value, F.struct(*order_cols)).alias("_first"))
+    edges = _join_groups(edges, firsts, group)
+    later = Window.partitionBy(*key_cols).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.select(*group, F.last("_first", ignorenulls=True).over(later).alias("_after"))
+
+    below = Window.partitionBy(*group).orderBy(*_order(order_cols, descending=True)).rowsBetween(Window.unboundedPreceding, -1)
+    found = F.coalesce(F.last(F.when(F.col("_match"), value), ignorenulls=True).over(below), F.col("_after"))
+    return _join_groups(s, F.broadcast(edges), group).withColumn(name, found).drop("_match", "_after", SLICE)

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.functions.text import name_key, office_code, office_code_or_null
+from rowgate.functions.text import name_key, office_code, office_code_or_null, strip_space
 from rowgate.functions.times import event_time, minutes_between
 from rowgate.operators.components import connected_components
-from rowgate.operators.sequence import with_neighbours
-from rowgate.operators.validate import INTAKE_RULES, validate_fields
-from rowgate.plans.common import PERSON_GLOB, records
+from rowgate.operators.sequence import materialize, with_neighbours
+from rowgate.plans.common import records
 from rowgate.plans.records import valid_records
 from rowgate.session import read_table, run_folder
-from rowgate.sources.files import landed_records
 
 
 def _valid_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,29 +117,31 @@ def person_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     return comps.select("line_id", F.col("component").alias("cluster_id"))
 
 
-def person_directory_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Merge each person's latest valid intake record into the person directory.
+def person_master_merge(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """One master record for each cluster of records of the same person.
 
-    The latest record of a person is the one whose file landed last (then
-    greater file id, then greater line number).  The merged directory is
-    written as a new table version under ``target`` (default: a fresh run
-    folder) and returned as read back; running again on the same input gives
-    the same rows.
+    Name, age and office are each taken from the latest record that fills them, by event
+    time, then line id.  A table that maps every id in use to its master's ``person_id`` is
+    written to ``target`` (default: a fresh folder).
     """
-    recs = landed_records(spark, tables_dir, PERSON_GLOB, file_cols=("landed_at",))
-    ok, _ = validate_fields(recs, INTAKE_RULES)
-    ok = ok.filter(F.col("id").isNotNull())
-    latest = ok.groupBy("id").agg(
-        F.max(F.struct("landed_at", "file_id", "line_no", "name", "age", "office")).alias("r")
-    ).select(
-        F.col("id").alias("person_id"), "r.name", "r.age", "r.office", F.col("r.landed_at").alias("updated_at")
-    )
-    directory = read_table(spark, tables_dir, "person_directory").select(
-        "person_id", "name", "age", "office", "updated_at"
-    )
-    kept = directory.join(latest.select("person_id"), "person_id", "left_anti")
-    merged = kept.unionByName(latest)
-    target = target or run_folder(spark, "person-directory")
-    version = f"{target.rstrip('/')}/version={uuid.uuid4().hex[:12]}"
-    merged.write.parquet(version)
-    return spark.read.parquet(version)
+    clusters = person_duplicate_clusters(spark, tables_dir)
+    ok = valid_records(spark, tables_dir).join(clusters, "line_id")
+
+    def latest(column: str, filled) -> Column:
+        order = [event_time(F.col("ts")).alias("at"), F.col("line_id")]
+        return F.max(F.when(filled, F.struct(*order, F.col(column).alias("value")))).alias(column)
+
+    text = lambda column: F.coalesce(strip_space(F.col(column)) != "", F.lit(False))
+    masters = materialize(
+        ok.groupBy("cluster_id").agg(
+            F.min("id").alias("person_id"), F.count(F.lit(1)).alias("records"),
+            latest("name", text("name")), latest("age", F.col("age").isNotNull()), latest("office", text("office"))),
+        "masters")
+    ids = ok.filter(F.col("id").isNotNull()).select("cluster_id", "id").distinct()
+    mapping = ids.join(masters.select("cluster_id", "person_id"), "cluster_id").select("id", "person_id", "cluster_id")
+    target = target or f"{run_folder(spark, 'person-masters')}/ids"
+    mapping.write.parquet(target)
+    counted = spark.read.parquet(target).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("ids"))
+    return masters.join(counted, "cluster_id", "left").select(
+        "cluster_id", "person_id", F.coalesce("ids", F.lit(0)).alias("ids"), "records",
+        F.col("name.value").alias("name"), F.col("age.value").alias("age"), F.col("office.value").alias("office"))
