@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowgate.llm import counting_filters as filters
+from rowgate.llm.phrase_counts import PhraseCounter
 from rowgate.llm.tables import documents, materialize
 from rowgate.llm.words import Words, blocks, byte_set, gather
 from rowgate.operators.sequence import with_position
@@ -40,12 +41,8 @@ WORD_ENDS = byte_set(PIECE_ENDS + b" \t")
 PIECE_BREAKS = byte_set(PIECE_ENDS)
 #: Texts are numbered in blocks of about this many bytes.
 BLOCK_BYTES = 8_000_000
-#: Filters are split so that about this many words of text fall into each range of pairs.
-RANGE_WORDS = 2_000_000
 
 BLOCK_SCHEMA = "block long, lang string, tokens binary, words array<string>, counts array<long>"
-FILTER_SCHEMA = "lang string, range int, block long, filter binary"
-MERGED_SCHEMA = "lang string, range int, block long, frequent binary, ids array<int>, f long"
 
 
 def _number_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -90,91 +87,6 @@ def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([row])
 
 
-class PhraseCounter:
-    """Counts the phrases of numbered blocks; ``word_bits`` wide numbers, ``2**range_bits`` ranges."""
-
-    def __init__(self, word_bits: int, range_bits: int, least: int):
-        self.word_bits, self.least = word_bits, least
-        self.range_bits = min(range_bits, word_bits)
-
-    def _entries(self, phrases: list[list[np.ndarray]], per_half: int):
-        """All places' phrases as sorted distinct entries, where each range begins, and each place's entry."""
-        bits = self.word_bits * per_half
-        packed = [filters.pack_words(p, self.word_bits, per_half) for p in phrases]
-        high, low = (np.concatenate(part) for part in zip(*packed, strict=True))
-        high, low, counts, which = filters.sum_equal(*filters.permute(high, low, bits), np.ones(len(high), np.int64))
-        edges = np.searchsorted(high >> np.uint64(bits - self.range_bits), np.arange((1 << self.range_bits) + 1))
-        return high, low, counts, edges, which
-
-    def _filters(self, row: dict, entries, per_half: int) -> Iterator[pa.RecordBatch]:
-        high, low, counts, edges, _ = entries
-        out = []
-        for k in np.flatnonzero(np.diff(edges)).tolist():
-            part = slice(edges[k], edges[k + 1])
-            value = filters.write_filter(high[part], low[part], counts[part], self.word_bits * per_half - self.range_bits)
-            out.append({"lang": row["lang"], "range": k, "block": row["block"], "filter": value})
-        if out:
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("lang", pa.string()), ("range", pa.int32()), ("block", pa.int64()), ("filter", pa.binary())]))
-
-    def pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Filters of the pairs of neighbouring words."""
-        for batch in batches:
-            for row in batch.to_pylist():
-                _, entries = self._pairs_of(row)
-                yield from self._filters(row, entries, 1)
-
-    def _pairs_of(self, row: dict):
-        (number,) = filters.read_numbers(row["tokens"], 1)
-        at = np.flatnonzero((number[:-1] > 0) & (number[1:] > 0))
-        return (number, at), self._entries([[number[at], number[at + 1]]], 1)
-
-    def longer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Filters of the phrases of three and four words that consist of frequent pairs."""
-        for batch in batches:
-            for row in batch.to_pylist():
-                (number, at), (_, _, counts, edges, which) = self._pairs_of(row)
-                frequent = np.zeros(len(counts), bool)
-                for part in row["parts"]:
-                    a, b = edges[part["range"]], edges[part["range"] + 1]
-                    frequent[a:b] = np.unpackbits(np.frombuffer(part["frequent"], np.uint8), count=b - a)
-                pair = np.zeros(len(number) + 3, bool)
-                pair[at] = frequent[which]
-                three = np.flatnonzero(pair[:-1] & pair[1:])
-                four = three[pair[three + 2]]
-                phrases = [[number[p + k] for k in range(n)] for n, p in ((3, three), (4, four))]
-                yield from self._filters(row, self._entries(phrases, 2), 2)
-
-    def merge(self, per_half: int, answer: bool):
-        """A function that merges the filters of one range into the frequent phrases.
-
-        With ``answer`` it also says, for each block, which of its entries are frequent.
-        """
-        bits = self.word_bits * per_half
-
-        def merged(key: tuple, table: pa.Table) -> pa.Table:
-            lang, number = key[0].as_py(), key[1].as_py()
-            parts = [filters.read_filter(v.as_py(), bits - self.range_bits) for v in table.column("filter")]
-            high, low, counts, which = filters.sum_equal(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-            often = counts >= self.least
-            high = high[often] | np.uint64(number << (bits - self.range_bits))
-            words = filters.unpack_words(*filters.restore(high, low[often], bits), self.word_bits, per_half)
-            rows = [{"lang": lang, "ids": [i for i in ids if i], "f": f} for ids, f in zip(words.tolist(), counts[often].tolist(), strict=True)]
-            if answer:
-                flags, ends = often[which], np.cumsum([len(p[0]) for p in parts])
-                for block, own in zip(table.column("block").to_pylist(), np.split(flags, ends[:-1]), strict=True):
-                    if own.any():
-                        rows.append({"lang": lang, "range": number, "block": block, "frequent": np.packbits(own).tobytes()})
-            return pa.Table.from_pylist(rows, MERGED_ARROW)
-
-        return merged
-
-
-MERGED_ARROW = pa.schema([
-    ("lang", pa.string()), ("range", pa.int32()), ("block", pa.int64()), ("frequent", pa.binary()),
-    ("ids", pa.list_(pa.int32())), ("f", pa.int64()),
-])
-
-
 def count_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The frequent words, the frequent phrases and the number of words of each language.
 
@@ -192,13 +104,9 @@ def count_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame, Da
         found.select("block", "lang", "tokens").join(known, "block").mapInArrow(_renumber, "block long, lang string, tokens binary"), "numbered")
 
     size = vocabulary.agg(F.max("id"), F.sum("f")).first()
-    counter = PhraseCounter(int(size[0] or 1).bit_length(), (int(size[1] or 0) // RANGE_WORDS).bit_length(), least)
-    pairs = numbered.mapInArrow(counter.pairs, FILTER_SCHEMA).groupBy("lang", "range").applyInArrow(counter.merge(1, True), MERGED_SCHEMA)
-    pairs = materialize(pairs, "pairs")
-    answers = pairs.filter("block IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("range", "frequent")).alias("parts"))
-    longer = numbered.join(answers, "block").mapInArrow(counter.longer, FILTER_SCHEMA)
-    longer = longer.groupBy("lang", "range").applyInArrow(counter.merge(2, False), MERGED_SCHEMA)
-    phrases = pairs.filter("block IS NULL").unionByName(longer).select("lang", "ids", "f")
+    counter = PhraseCounter(size[0], size[1], least)
+    pairs, longer = counter.count(numbered, ["lang"])
+    phrases = pairs.unionByName(longer).filter("block IS NULL").select("lang", "ids", "f")
     return vocabulary, materialize(phrases, "phrases"), totals
 
 

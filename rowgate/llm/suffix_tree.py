@@ -1,365 +1,209 @@
-"""Score texts with a probabilistic suffix tree learned from a corpus.
-
-The tree predicts each byte of a word from the bytes before it, back to the
-beginning of the word.  Its states are contexts of variable length:
-
-* A context is considered when it is frequent: LEAST_SHARE of all bytes or more.
-  That bounds the tree at (DEPTH + 1) / LEAST_SHARE entries for any corpus.
-* It is retained when the bytes after it diverge from those after its longest
-  proper suffix by more than chance explains (a likelihood-ratio test), or when
-  a longer retained context ends in it.
-* Its distribution is smoothed with that of its suffix, down to equal chances.
-
-The tree spells a word with the product over its bytes, each given by the
-longest state that the bytes before it end in.  Whole words are contexts too: each
-word's frequency, less a discount, counts first, and what all discounts add up to is
-shared out by the tree.  So frequent words keep their frequency, and new words get
-the chance of their spelling.  The tree reads and scores each distinct word of the
-corpus once.
-
-The longest contexts reach over a word to the next one.  A word is retained as such
-a state when one word follows it so often that this diverges from every word's
-overall frequency; the state predicts that word, and leaves the rest to the others.
-These states know the passages that occur in several texts.  To find the usual next
-word, every pair of neighbouring words is counted over the whole corpus.  Counts and
-probabilities then return to the documents by *blocks*: a block is some thousand
-documents with a list of their distinct words, and asks for each of these once.
-Only that list and the block's distinct pairs are shuffled, not every word of every document.
+"""Score texts with a probabilistic suffix tree of words, learned from a corpus.
+
+The tree predicts each word, and the end of a text, from the words before it.  Its
+states are contexts of one to three words:
+
+* A context is considered when it and a word after it occur LEAST times or more, on
+  corpora of any size.  So the tree grows with the corpus; it is a distributed table.
+* It is retained as a state when the words after it diverge from those after its
+  longest proper suffix by more than chance explains (a likelihood-ratio test).
+* The distribution of a state gives a small part of what it has seen, and all that is
+  too rare to be counted, to the distribution of its suffix.  The root predicts words by
+  their smoothed frequency; words that never occurred have the same small chance each.
+
+A word's probability comes from the longest state that the words before it end in.
+Texts stay in blocks.  A block sends its distinct words, and later its distinct frequent
+phrases, and gets back their numbers and chances: no word of a text is shuffled by itself.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgate.llm import counting_filters as filters
+from rowgate.llm.phrase_counts import PhraseCounter, with_answers
 from rowgate.llm.tables import documents, materialize, training_side
-from rowgate.llm.words import Words, blocks, gather, mix, offsets_of, pack, unpack
+from rowgate.llm.words import Words, blocks, gather
+from rowgate.operators.sequence import with_position
 
-DEPTH = 5
-LEAST_SHARE = 2e-6
-#: Twice the log-likelihood gained per possible next byte must exceed this.
+#: Contexts and phrases that occur less often are not counted.
+LEAST = 20
+#: Twice the log-likelihood gained per word that may follow must exceed this.
 DIVERGENCE = 4.0
-#: Weight of the suffix's distribution, in observations.
-SMOOTHING = 1.0
-#: Twice the log-likelihood that a word must gain to be the context of the next one.
-WORD_DIVERGENCE = 6.6
-#: Taken from every word's count, for the tree to share out.
+#: Taken from every count after a state, for its suffix to share out.
 DISCOUNT = 0.5
-#: The word-frequency model adds this to every count.
+#: The frequency of a word is smoothed by adding this to its count.
 ADDED = 0.1
 #: Documents are grouped into blocks of about this many bytes.
 BLOCK_BYTES = 8_000_000
-#: Pairs of words are summed in buckets of about this many.
-PAIRS_AT_ONCE = 1_000_000
-#: The pairs of a word with more than this share of all words are spread over all buckets.
-SPREAD_SHARE = 1e-4
-
-#: White space never occurs inside words, so it can mark where a word begins and stops, and a text ends.
-BEGIN, STOP, END = 0x0B, 0x20, 0x0A
-
-
-def framed(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All words as BEGIN, bytes, STOP in one buffer, and how many bytes of its word stand before each byte."""
-    offsets = offsets_of(words)
-    size = np.diff(offsets) + 2
-    before = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
-    data = np.full(len(before), BEGIN, np.uint8)
-    data[np.cumsum(size) - 1] = STOP
-    if offsets[-1] > offsets[0]:
-        letters = (before > 0) & (before < np.repeat(size, size) - 1)
-        data[letters] = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    return data, before
-
-
-def strings_at(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` bytes that end at each position, as one number."""
-    code = np.zeros(len(at), np.uint64)
-    for back in range(length - 1, -1, -1):
-        code = (code << np.uint64(8)) | data[at - back]
-    return code
-
-
-def find(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Where each code stands in a sorted table; -1 for those missing."""
-    if not len(table):
-        return np.full(len(codes), -1)
-    at = np.minimum(np.searchsorted(table, codes), len(table) - 1)
-    return np.where(table[at] == codes, at, -1)
-
-
-@dataclass
-class SuffixTree:
-    """Tables by string length, from one byte on.
-
-    ``strings`` are the frequent strings in order, ``chance`` the probability of
-    each one's last byte after the others, and ``rest`` the share that the whole
-    string, as a context, leaves to its suffix (NaN: the string is no state).
-    """
-
-    strings: list[np.ndarray]
-    chance: list[np.ndarray]
-    rest: list[np.ndarray]
-    root_rest: float
-
-    @classmethod
-    def fit(cls, strings: list[np.ndarray], counts: list[np.ndarray]) -> SuffixTree:
-        """Learn from the frequent strings of 1, 2, ... bytes and how often each occurs.
-
-        BEGIN counts as a context only.  With every string its shorter parts must be there.
-        """
-        events = np.where(strings[0] == BEGIN, 0, counts[0])
-        whole = events.sum() + SMOOTHING
-        root_rest = SMOOTHING / whole
-        chance = [events / whole + root_rest / 256]
-        rest, retained = [], []
-        for n in range(1, len(strings)):
-            context = np.searchsorted(strings[n - 1], strings[n] >> np.uint64(8))
-            lower = chance[n - 1][np.searchsorted(strings[n - 1], strings[n] & np.uint64(256**n - 1))]
-            size = len(strings[n - 1])
-            seen = np.bincount(context, counts[n], minlength=size)
-            total = np.maximum(counts[n - 1], seen)
-            rare = total - seen
-            rest.append((rare + SMOOTHING) / (total + SMOOTHING))
-            chance.append(counts[n] / (total + SMOOTHING)[context] + rest[-1][context] * lower)
-            # Divergence from the suffix; all rare next bytes count as one.
-            gain = np.bincount(context, counts[n] * np.log(counts[n] / total[context] / lower), minlength=size)
-            left = np.maximum(1 - np.bincount(context, lower, minlength=size), 1e-12)
-            gain = gain + np.where(rare > 0, rare * np.log(np.maximum(rare, 1) / np.maximum(total, 1) / left), 0)
-            choices = np.bincount(context, minlength=size)
-            retained.append((choices > 0) & (2 * gain > DIVERGENCE * choices))
-        for n in range(len(retained) - 1, 0, -1):
-            endings = strings[n][retained[n]] & np.uint64(256**n - 1)
-            retained[n - 1][np.searchsorted(strings[n - 1], endings)] = True
-        rest = [np.where(keep, share, np.nan) for keep, share in zip(retained, rest, strict=True)]
-        return cls(strings, chance, rest, root_rest)
-
-    def chances(self, data: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Probability of each byte after the ``before`` bytes of its word; 1 for those that begin one."""
-        place = find(self.strings[0], data.astype(np.uint64))
-        out = np.where(place >= 0, self.chance[0][place], self.root_rest / 256)
-        state = before > 0
-        for n in range(1, len(self.strings)):
-            # The context of n bytes is the string that ends one byte earlier.
-            context = np.concatenate([[-1], place[:-1]])
-            share = np.where(state & (before >= n) & (context >= 0), self.rest[n - 1][context], np.nan)
-            state = ~np.isnan(share)
-            at = np.flatnonzero((before >= n) & (place >= 0))
-            longer = np.full(len(data), -1)
-            longer[at] = find(self.strings[n], strings_at(data, at, n + 1))
-            place = longer
-            out = np.where(state, np.where(place >= 0, self.chance[n][place], share * out), out)
-        return np.where(before > 0, out, 1.0)
-
-    def spell(self, words: pa.Array) -> np.ndarray:
-        """log10 of each word's probability, its end included."""
-        data, before = framed(words)
-        starts = np.flatnonzero(before == 0)
-        return np.add.reduceat(np.log10(self.chances(data, before)), starts) if len(starts) else np.zeros(0)
-
-    def spell_end(self) -> np.ndarray:
-        """log10 of the probability that a text ends where a word could begin."""
-        return np.log10(self.chances(np.array([BEGIN, END], np.uint8), np.array([0, 1]))[1:])
-
-
-def smoothed(counts: np.ndarray, spelled: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
-    """log10 probability of tokens from their counts and spellings, given all ``tokens`` and how many ``kinds`` occur."""
-    if not tokens:
-        return spelled
-    shared = np.log10(DISCOUNT * kinds / tokens) + spelled
-    own = np.where(counts > 0, counts - DISCOUNT, 0) / tokens
-    return np.where(counts > 0, np.log10(np.maximum(own, 1e-300) + 10.0**shared), shared)
-
-
-def follow_chance(counts: np.ndarray, times: np.ndarray, most: float) -> np.ndarray:
-    """Probability of the usual next word after words seen ``counts`` times; 0 for those that are no state.
-
-    ``times`` is how often that next word followed, ``most`` the share of the
-    most frequent word among all.
-    """
-    n, k = np.maximum(counts, 1).astype(float), times.astype(float)
-    others = np.maximum(n - k, 0)
-    gain = k * np.log(np.maximum(k, 1) / n / most) + others * np.log(np.maximum(others, 1) / n / max(1 - most, 1e-9))
-    retained = (k / n > most) & (2 * gain > WORD_DIVERGENCE)
-    return np.where(retained, np.minimum(k, n) - DISCOUNT, 0) / n
-
-
-#: What a packed block holds: the number of words of each document, their numbers, the short hash of each
-#: distinct word, and which documents are for learning.
-_BLOCK = [np.int64, np.int32, np.int32, np.bool_]
-#: What a packed bucket of pairs holds: hashes of words, how many next words each has, their short hashes and counts.
-_PAIRS = [np.int64, np.int32, np.int32, np.int32]
-
-
-def neighbours(count: np.ndarray, number: np.ndarray, learning: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct pair of neighbouring words in the learning texts of a block: word, next word, and how often."""
-    rows = np.repeat(np.arange(len(count)), count)
-    together = (rows[1:] == rows[:-1]) & learning[rows[1:]]
-    pairs, times = np.unique(number[:-1][together].astype(np.int64) * size + number[1:][together], return_counts=True)
-    return pairs // max(size, 1), pairs % max(size, 1), times
-
-
-def most_frequent_next(word: np.ndarray, after: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Add up equal pairs; for each word, the next word with the highest sum (of equal ones the largest), and that sum."""
-    if not len(word):
-        return word, after, times
-    order = np.lexsort((after, word))
-    word, after, times = word[order], after[order], times[order]
-    first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (after[1:] != after[:-1])]))
-    word, after, times = word[first], after[first], np.add.reduceat(times.astype(np.int64), first)
-    order = np.lexsort((after, times, word))
-    word, after, times = word[order], after[order], times[order]
-    last = np.concatenate([word[1:] != word[:-1], [True]])
-    return word[last], after[last], times[last]
-
-
-def usual_next(matrix: DataFrame, vocabulary: DataFrame, words: int) -> DataFrame:
-    """The word that follows each word most often in all learning texts: ``hash``, ``next`` (a short hash), ``times``.
-
-    ``vocabulary`` has each ``word`` and its count ``n``; all counts add up to ``words``.
-    """
-    buckets = max(1, -(-words // PAIRS_AT_ONCE))
-    hashed = F.xxhash64("word").alias("hash")
-    spread = np.sort(np.asarray(vocabulary.filter(F.col("n") > SPREAD_SHARE * words).select(hashed).toArrow()["hash"], np.int64))
 
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                hashes = np.asarray(batch.column(0).slice(i, 1).flatten())
-                count, number, short, learning = unpack(batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), _BLOCK)
-                word, after, times = neighbours(count, number, learning, len(hashes))
-                if not len(word):
-                    continue
-                apart = (find(spread, hashes) >= 0)[word]
-                word, after = hashes[word], short[after]
-                bucket = mix(word.view(np.uint64) + np.where(apart, after, 0).astype(np.uint64)) % np.uint64(buckets)
-                order = np.lexsort((after, word, bucket))
-                word, after, times, bucket = word[order], after[order], times[order], bucket[order]
-                found, cuts = np.unique(bucket, return_index=True)
-                out = []
-                for lo, hi in zip(cuts, [*cuts[1:], len(word)], strict=True):
-                    first = np.flatnonzero(np.concatenate([[True], word[lo + 1 : hi] != word[lo : hi - 1]]))
-                    values = [word[lo:hi][first], np.diff(first, append=hi - lo), after[lo:hi], times[lo:hi]]
-                    out.append(pack([v.astype(k, copy=False) for v, k in zip(values, _PAIRS, strict=True)]))
-                columns = [pa.array(found.astype(np.int32)), pa.array([n for n, _ in out], pa.int32()), pa.array([v for _, v in out], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "size", "packed"])
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for batch in batches:
-            for size, packed in zip(batch.column(1), batch.column(2), strict=True):
-                word, followers, after, times = unpack(size.as_py(), packed.as_py(), _PAIRS)
-                parts.append((np.repeat(word, followers), after, times))
-        if parts:
-            columns = most_frequent_next(*(np.concatenate(p) for p in zip(*parts, strict=True)))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hash", "next", "times"])
 
-    hashes = F.transform("words", lambda w: F.xxhash64(w))
-    pairs = matrix.select(hashes, "size", "packed").mapInArrow(dealt, "bucket int, size int, packed binary")
-    best = pairs.repartitionById(buckets, F.col("bucket")).mapInArrow(added, "hash long, next int, times long")
-    return best.groupBy("hash").agg(F.max(F.struct("times", "next")).alias("_u")).select("hash", "_u.next", "_u.times")
+def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents by blocks: their keys, the distinct words and how often each occurs in learning texts.
 
+    ``packed`` has the number of words of each document, whether it is for learning, and its words by
+    their place in the list of distinct ones.
+    """
+    number = TaskContext.get().partitionId() << 32
+    for block in blocks(batches, "text", BLOCK_BYTES):
+        words = Words(block.column("text"), lower=True)
+        size = words.end - words.start
+        ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+        coded = pa.Array.from_buffers(
+            pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(gather(words.data, words.start, size))]).dictionary_encode()
+        place = coded.indices.to_numpy()
+        learn = np.asarray(block.column("learn").cast(pa.int64()))
+        seen = np.bincount(place[learn[words.rows()] > 0], minlength=len(coded.dictionary))
+        packed = filters.write_numbers(words.per_row(), learn, place)
+        values = [block.column("key"), coded.dictionary.cast(pa.binary()), pa.array(seen.astype(np.int64))]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]
+        yield pa.RecordBatch.from_arrays([pa.array([number]), *lists, pa.array([packed], pa.binary())], names=["block", "keys", "words", "seen", "packed"])
+        number += 1
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks whose words have their numbers in the vocabulary (0 for rare ones) and their counts."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            count, learn, place = filters.read_numbers(batch.column("packed")[i].as_py(), 3)
+            known = batch.column("known").slice(i, 1).flatten()
+            at, number, n = (np.asarray(known.field(k)).astype(np.int64) for k in range(3))
+            table = np.zeros((2, max(int(place.max(initial=0)), int(at.max(initial=0))) + 1), np.int64)
+            table[:, at] = number, n
+            packed = filters.write_numbers(count, learn, place, *table)
+            yield pa.RecordBatch.from_arrays([batch.column("block").slice(i, 1), batch.column("keys").slice(i, 1), pa.array([packed], pa.binary())], names=["block", "keys", "packed"])
+
+
+class TreeCounter(PhraseCounter):
+    """Counts phrases in learning texts and looks up those of all texts.  Phrases end where a text does."""
+
+    def tokens(self, row: dict):
+        """For each word and each text's end: number (0: rare or an end), count (-1: an end), learning or not; and the ends."""
+        count, learn, place, number, n = (a.astype(np.int64) for a in filters.read_numbers(row["packed"], 5))
+        ends = np.cumsum(count + 1) - 1
+        is_word = np.ones(int((count + 1).sum()), bool)
+        is_word[ends] = False
+        numbers, counts = np.zeros(len(is_word), np.int64), np.full(len(is_word), -1)
+        numbers[is_word], counts[is_word] = number[place], n[place]
+        return numbers, counts, np.repeat(learn, count + 1), ends
+
+    def sequence(self, row: dict) -> tuple[np.ndarray, np.ndarray]:
+        numbers, _, learn, _ = self.tokens(row)
+        return numbers, learn
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct frequent words and phrases of each block, packed into two longs."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                number, places = self.frequent_places(row)
+                places[1] = np.flatnonzero(number)
+                packed = [np.unique(np.stack(self.packed(number, at, n), 1), axis=0) for n, at in places.items()]
+                high, low = np.concatenate(packed).T.astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(high), row["block"])), pa.array(high), pa.array(low)], names=["block", "high", "low"])
 
-def pair_up(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Two values of 32 bits each as one long, to keep shuffled rows small."""
-    return np.stack([first.view(np.int32), second.view(np.int32)], axis=1).view(np.int64).reshape(-1)
-
-
-def take_apart(both: np.ndarray, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values that ``pair_up`` put together: of the given ``kind``, and real numbers."""
-    halves = np.ascontiguousarray(both, np.int64).view(np.int32).reshape(-1, 2)
-    return np.ascontiguousarray(halves[:, 0]).view(kind), np.ascontiguousarray(halves[:, 1]).view(np.float32).astype(float)
-
+    def packed(self, number: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        return filters.pack_words([number[at + k] for k in range(length)], self.word_bits, 2)
 
-def own_values(counts: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Counts of words and their log10 probabilities as longs.  Counts are real numbers here, which have no upper limit."""
-    return pair_up(counts.astype(np.float32), chance.astype(np.float32))
+    def packed_columns(self) -> tuple[Column, Column]:
+        """The same packing of the column ``ids``."""
+        word = [F.coalesce(F.get("ids", F.lit(k)), F.lit(0)).cast("long") for k in range(4)]
+        high, low = (F.shiftleft(word[k], self.word_bits).bitwiseOR(word[k + 1]) for k in (0, 2))
+        return high.alias("high"), low.alias("low")
 
 
-def _frequent(vocabulary: DataFrame, length: int, shorter: np.ndarray | None, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Strings of ``length`` bytes that occur ``least`` times, sorted, with their counts.
+def retained_states(vocabulary: DataFrame, phrases: DataFrame, total: float) -> DataFrame:
+    """The tree: for phrases ``ids``, the chance ``p`` of the last word after the others and the share ``rest``.
 
-    Only strings whose first and last bytes are frequent (``shorter``) can be.
+    ``p`` is NULL where the words before the last are no state.  ``rest`` is what the whole phrase, as a
+    context, leaves to its suffix; it is NULL where the phrase is no state.  ``total`` is what all smoothed
+    counts add up to.
     """
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "word"):
-            data, before = framed(block.column(0))
-            weight = np.repeat(np.asarray(block.column(1)), np.diff(offsets_of(block.column(0))) + 2)
-            at = np.flatnonzero(before >= max(length - 1, 1))
-            if shorter is not None:
-                at = at[find(shorter, strings_at(data, at, length - 1)) >= 0]
-                at = at[find(shorter, strings_at(data, at - 1, length - 1)) >= 0]
-            codes, where = np.unique(strings_at(data, at, length), return_inverse=True)
-            counts = np.bincount(where, weight[at], minlength=len(codes)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], names=["code", "n"])
-
-    found = vocabulary.filter("n > 0").select("word", "n").mapInArrow(counted, "code long, n long")
-    table = found.groupBy("code").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toArrow()
-    codes, counts = np.asarray(table["code"]).astype(np.uint64), np.asarray(table["n"]).astype(np.int64)
-    order = np.argsort(codes)
-    return codes[order], counts[order]
-
-
-def grow_tree(vocabulary: DataFrame, texts: int) -> SuffixTree:
-    """Learn a tree from ``word`` and its count ``n``, and the number of ``texts``."""
-    words, size = vocabulary.agg(F.sum("n"), F.sum(F.col("n") * (F.octet_length("word") + 1))).first()
-    words, least = words or 0, max(1, math.ceil(LEAST_SHARE * (size or 0)))
-    strings, counts = [], []
-    for n in range(1, DEPTH + 2):
-        codes, found = _frequent(vocabulary, n, strings[-1] if strings else None, least)
-        extra = {1: {BEGIN: words + texts, END: texts}, 2: {(BEGIN << 8) | END: texts}}.get(n, {})
-        codes = np.concatenate([codes, np.array(list(extra), np.uint64)])
-        if not len(codes):
-            break
-        order = np.argsort(codes)
-        strings.append(codes[order])
-        counts.append(np.concatenate([found, np.array(list(extra.values()), np.int64)])[order])
-    return SuffixTree.fit(strings, [np.maximum(c, 1) for c in counts])
-
-
-def _word_blocks(texts: DataFrame) -> DataFrame:
-    """Documents by blocks: ``keys``, the distinct ``words`` of the block, and for each word how often it was
-    ``seen`` in learning texts.  ``packed`` has the words of each document by their numbers, all short hashes, and
-    which documents are for learning."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text", BLOCK_BYTES):
-            words = Words(block.column(1), lower=True)
-            hashes, example, number, count = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
-            order = np.argsort(-count, kind="stable")  # small numbers for frequent words
-            rank = np.empty(len(order), np.int64)
-            rank[order] = np.arange(len(order))
-            number, example = rank[number], example[order]
-            learning = np.asarray(block.column(2).cast(pa.int8())).astype(bool)
-            seen = np.bincount(number[learning[words.rows()]], minlength=len(order))
-            short = (hashes[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            size = words.end[example] - words.start[example]
-            body = gather(words.data, words.start[example], size)
-            offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-            distinct = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(body.tobytes())])
-
-            def single(values: pa.Array) -> pa.Array:
-                return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-            packed_size, packed = pack([words.per_row().astype(np.int64), number.astype(np.int32), short, learning])
-            yield pa.RecordBatch.from_arrays(
-                [single(block.column(0)), single(distinct), single(pa.array(seen.astype(np.int64))),
-                 pa.array([packed_size], pa.int64()), pa.array([packed], pa.binary())],
-                names=["keys", "words", "seen", "size", "packed"],
-            )
-
-    kind = dict(texts.dtypes)["key"]
-    return texts.mapInArrow(listed, f"keys array<{kind}>, words array<binary>, seen array<long>, size long, packed binary")
-
-
-def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Score every text of ``docs`` with models learned from the rows where the column ``learn`` holds.
+    shorter = vocabulary.select(F.array("id").alias("ids"), "f", ((F.col("f") + ADDED) / total).alias("p"))
+    chances, shares = [], []
+    for size in (2, 3, 4):
+        cut = phrases.filter(F.size("ids") == size).select(
+            "ids", "f", F.slice("ids", 1, size - 1).alias("context"), F.slice("ids", 2, size - 1).alias("suffix"))
+        joined = cut.join(shorter.select(F.col("ids").alias("suffix"), F.col("p").alias("lower")), "suffix").join(
+            shorter.select(F.col("ids").alias("context"), F.col("f").alias("n")), "context")
+        gain = F.sum(F.col("f") * F.log(F.col("f") / F.col("n") / F.col("lower")))
+        context = joined.groupBy("context", "n").agg(
+            gain.alias("gain"), F.sum("f").alias("seen"), F.count(F.lit(1)).alias("kinds"), F.sum("lower").alias("covered"))
+        rare = F.greatest(F.col("n") - F.col("seen"), F.lit(0))
+        left = F.greatest(1 - F.col("covered"), F.lit(1e-12))
+        gain = F.col("gain") + F.when(rare > 0, rare * F.log(rare / F.col("n") / left)).otherwise(0)
+        states = context.filter(2 * gain > DIVERGENCE * (F.col("kinds") + 1)).select(
+            "context", ((rare + DISCOUNT * F.col("kinds")) / F.col("n")).alias("rest"))
+        states = materialize(states, "states")
+        found = joined.join(states, "context", "left").select(
+            "ids", "f", F.coalesce((F.col("f") - DISCOUNT) / F.col("n") + F.col("rest") * F.col("lower"), "lower").alias("p"), F.col("rest").isNotNull().alias("own"))
+        shorter = materialize(found, "chances")
+        chances.append(shorter.filter("own").select("ids", "p"))
+        shares.append(states.select(F.col("context").alias("ids"), "rest"))
+    chances, shares = (x[0].unionByName(x[1]).unionByName(x[2]) for x in (chances, shares))
+    return chances.join(shares, "ids", "full")
+
+
+def _looked_up(keys: tuple[np.ndarray, np.ndarray], high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Where each pair of halves stands among distinct ``keys``; the number of keys for those missing."""
+    first, second = np.unique(keys[0]), np.unique(keys[1])
+
+    def code(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        a, b = (np.minimum(np.searchsorted(t, x), len(t) - 1) for t, x in ((first, high), (second, low)))
+        return np.where((first[a] == high) & (second[b] == low), a * len(second) + b, -1)
+
+    if not len(first):
+        return np.zeros(len(high), np.int64)
+    known = code(*keys)
+    order = np.argsort(known)
+    wanted = code(high, low)
+    at = np.minimum(np.searchsorted(known, wanted, sorter=order), len(known) - 1)
+    return np.where(known[order[at]] == wanted, order[at], len(known))
+
+
+class Scorer:
+    """Sums up the chances of each text's words."""
+
+    def __init__(self, counter: TreeCounter, ends: int, total: float):
+        self.counter, self.ends, self.total = counter, ends, total
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {"packed": batch.column("packed")[i].as_py()}
+                number, count, _, ends = self.counter.tokens(row)
+                count = np.where(count < 0, self.ends, count)
+                base = (count + ADDED) / self.total
+                states = batch.column("states").slice(i, 1).flatten()
+                scores = self._chances(number, base, states) if len(states) else base
+                starts = np.concatenate([[0], ends[:-1] + 1])
+                sums = [np.add.reduceat(x, starts) for x in (count > 0, np.log10(base), np.log10(scores))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("keys").slice(i, 1).flatten(), *map(pa.array, (np.diff(ends, prepend=-1), sums[0].astype(np.int64), *sums[1:]))],
+                    names=["key", "n_tokens", "n_known", "base_score", "score"])
+
+    def _chances(self, number: np.ndarray, chance: np.ndarray, states: pa.Array) -> np.ndarray:
+        high, low = (np.asarray(states.field(k)).astype(np.uint64) for k in (0, 1))
+        p, rest = (np.append(states.field(k).to_numpy(zero_copy_only=False).astype(float), np.nan) for k in (2, 3))
+        chance, known = chance.copy(), number > 0
+        for size in (1, 2, 3):
+            # Contexts of this size begin at ``at``; the word they predict is ``size`` places on.
+            at = np.flatnonzero(np.logical_and.reduce([known[k : len(number) - size + k] for k in range(size)]))
+            share = rest[_looked_up((high, low), *self.counter.packed(number, at, size))]
+            at, share = at[~np.isnan(share)], share[~np.isnan(share)]
+            own = p[_looked_up((high, low), *self.counter.packed(number, at, size + 1))]
+            own[number[at + size] == 0] = np.nan
+            chance[at + size] = np.where(np.isnan(own), share * chance[at + size], own)
+        return chance
+
+
+def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Score every text of ``docs`` with models learned from the rows where ``learn`` holds.
 
     Returns ``key``, ``n_tokens`` (words and the end of the text), ``n_known``
     (those that occur in learning texts), ``train_tokens``, ``base_score`` (log10
@@ -369,72 +213,31 @@ def score_texts(docs: DataFrame, learn, key: str = "doc_id", text: str = "text")
     rows are scored each; other columns are ignored.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    matrix = materialize(_word_blocks(texts).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-    listed = matrix.select(F.explode(F.arrays_zip("words", "seen")).alias("_w")).select(F.col("_w.words").alias("word"), "_w.seen")
-    # Blocks list each word once already, so rows go to their word's task straight away and are added up there.
-    vocabulary = listed.repartition("word").groupBy("word").agg(F.sum("seen").alias("n"))
-    vocabulary = materialize(vocabulary, "vocabulary")
-    ends = docs.filter(learn).count()
-    words, known, top = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.max("n")).first()
-    train_tokens, kinds = words + ends, known + (ends > 0)
-    tree = grow_tree(vocabulary, ends)
-    end_score = float(smoothed(np.array([ends]), tree.spell_end(), train_tokens, kinds)[0])
-    whole = train_tokens + ADDED * (kinds + 1)
-    most = max(top or 0, ends, 1) / max(train_tokens, 1)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "word"):
-            chance = smoothed(np.asarray(block.column(1)), tree.spell(block.column(0)), train_tokens, kinds)
-            follow = follow_chance(np.asarray(block.column(1)), np.asarray(block.column(3)), most)
-            usual = np.where(follow > 0, np.asarray(block.column(2)), 0)
-            columns = [own_values(np.asarray(block.column(1)), chance), pair_up(usual.astype(np.int32), follow.astype(np.float32))]
-            yield pa.RecordBatch.from_arrays([block.column(0), *map(pa.array, columns)], names=["word", "own", "after"])
-
-    usual = usual_next(matrix, vocabulary, words)
-    known_next = vocabulary.join(usual, F.xxhash64("word") == usual["hash"], "left").select(
-        "word", "n", F.coalesce("next", F.lit(0)).alias("next"), F.coalesce("times", F.lit(0)).alias("times")
-    )
-    scores = known_next.mapInArrow(scored, "word binary, own long, after long")
-    asked = matrix.select("block", F.posexplode("words").alias("number", "word"))
-    answers = asked.join(scores, "word").groupBy("block").agg(*[F.collect_list(c).alias(c) for c in ("number", "own", "after")])
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                keys, place, own, after = (batch.column(c).slice(i, 1).flatten() for c in (0, 3, 4, 5))
-                count, tokens, short, _ = unpack(batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), _BLOCK)
-                order = np.argsort(np.asarray(place))
-                seen, chance = take_apart(np.asarray(own)[order], np.float32)
-                following_word, follow = take_apart(np.asarray(after)[order], np.int32)
-                rows = np.repeat(np.arange(len(count)), count)
-
-                # What the word before leaves to the others, and gives to the word that usually follows it.
-                before = tokens[:-1]
-                within = rows[1:] == rows[:-1]
-                given = np.where(within, follow[before], 0)
-                usual = within & (following_word[before] == short[tokens[1:]])
-                scores = chance[tokens]
-                scores[1:] = np.log10((1 - given) * 10.0 ** scores[1:] + given * usual)
-                last = np.cumsum(count)[count > 0] - 1
-                ending = np.full(len(count), end_score)
-                ending[count > 0] += np.log10(1 - follow[tokens[last]])
-                base = np.log10((seen.astype(float) + ADDED) / whole)[tokens]
-
-                def total(values: np.ndarray, rows=rows, n=len(count)) -> np.ndarray:
-                    return np.bincount(rows, values, minlength=n)
-
-                yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(count + 1), pa.array(total(seen[tokens] > 0).astype(np.int64) + (ends > 0)),
-                     pa.array(total(base) + math.log10((ends + ADDED) / whole)), pa.array(total(scores) + ending)],
-                    names=["key", "n_tokens", "n_known", "base_score", "score"],
-                )
-
-    kind = dict(docs.dtypes)[key]
-    joined = matrix.select("block", "keys", "size", "packed").join(answers, "block", "left").select(
-        "keys", "size", "packed", "number", "own", "after"
-    )
-    done = joined.mapInArrow(summed, f"key {kind}, n_tokens long, n_known long, base_score double, score double")
-    return done.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    kind = dict(texts.dtypes)["key"]
+    found = materialize(texts.mapInArrow(_word_blocks, f"block long, keys array<{kind}>, words array<binary>, seen array<long>, packed binary"), "word-blocks")
+    listed = found.select("block", F.posexplode(F.arrays_zip("words", "seen")).alias("at", "w")).select("block", "at", F.col("w.words").alias("word"), "w.seen")
+    counted = materialize(listed.groupBy("word").agg(F.sum("seen").alias("f")).filter("f > 0"), "counts")
+    vocabulary = materialize(with_position(counted.filter(F.col("f") >= LEAST), [], ["word"], "id"), "vocabulary")
+    ends = texts.filter("learn").count()
+    words, kinds = counted.agg(F.coalesce(F.sum("f"), F.lit(0)), F.count(F.lit(1))).first()
+    total = words + ends + ADDED * (kinds + (ends > 0) + 1)
+
+    numbers = counted.join(vocabulary.select("word", "id"), "word", "left").select("word", F.coalesce("id", F.lit(0)).alias("id"), "f")
+    known = listed.drop("seen").join(numbers, "word").groupBy("block").agg(F.collect_list(F.struct("at", "id", "f")).alias("known"))
+    numbered = found.select("block", "keys", "packed").join(known, "block", "left").withColumn("known", F.coalesce("known", F.array().cast("array<struct<at: int, id: int, f: bigint>>")))
+    numbered = materialize(numbered.mapInArrow(_numbered, f"block long, keys array<{kind}>, packed binary"), "numbered")
+
+    counter = TreeCounter(vocabulary.agg(F.max("id")).first()[0], words, LEAST)
+    texts_only = numbered.select("block", "packed")
+    pairs, longer = counter.count(texts_only, [])
+    phrases = pairs.unionByName(longer).filter("block IS NULL").select("ids", "f")
+    tree = retained_states(vocabulary, phrases, total).select(*counter.packed_columns(), "p", "rest")
+    asking = with_answers(with_answers(texts_only, pairs, "pair_parts", "left"), longer, "longer_parts", "left")
+    asked = asking.mapInArrow(counter.ask, "block long, high long, low long")
+    states = asked.join(tree, ["high", "low"]).groupBy("block").agg(F.collect_list(F.struct("high", "low", "p", "rest")).alias("states"))
+    done = numbered.join(states, "block", "left").mapInArrow(
+        Scorer(counter, ends, total), f"key {kind}, n_tokens long, n_known long, base_score double, score double")
+    return done.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(words + ends).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

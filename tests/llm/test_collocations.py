@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from rowgate.llm import collocations, counting_filters
+from rowgate.llm import collocations, counting_filters, phrase_counts
 
 
 def small(text):
@@ -57,7 +57,7 @@ def made_up_texts():
 
 @pytest.mark.parametrize("ranges", [2_000_000, 300])
 def test_collocations_of_each_language(spark, monkeypatch, ranges):
-    monkeypatch.setattr(collocations, "RANGE_WORDS", ranges)
+    monkeypatch.setattr(phrase_counts, "RANGE_WORDS", ranges)
     monkeypatch.setattr(collocations, "BLOCK_BYTES", 5_000)
     rows = made_up_texts()
     docs = spark.createDataFrame([(*r, 1, "k") for r in rows], "text string, lang string, block int, word string").repartition(3)

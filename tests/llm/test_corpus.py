@@ -295,49 +295,11 @@ def test_suffix_tree_scores(spark, tables):
         base = sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words)
         row = rows[doc]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
-        assert row.base_score == pytest.approx(base) and row.score < 0
+        assert row.base_score == pytest.approx(base) and np.isfinite(row.score) and row.score < 0
     copies = [r for d, r in rows.items() if 300 <= d < 340 and r.held_out]
     assert copies and all(r.score > r.base_score / 2 for r in copies)
 
 
-def test_usual_next_word_is_counted_over_all_blocks(spark, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "PAIRS_AT_ONCE", 10)
-    # In each text another word comes most often after "a", but "z" does over all texts.
-    texts = [f"a w{i} a w{i} a w{i} a z a z q{i} r{i}" for i in range(5)]
-    rows = spark.createDataFrame([(i, t, True) for i, t in enumerate([*texts, "a n a n a n a n a n a n"])], "key long, text string, learn boolean")
-    monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 1)
-    blocks = suffix_tree._word_blocks(rows.repartition(3)).cache()
-    pairs = collections.Counter(p for r in rows.collect() for p in itertools.pairwise(r.text.split()))
-    counts = collections.Counter(w for r in rows.collect() for w in r.text.split())
-    vocabulary = spark.createDataFrame([(w.encode(), n) for w, n in counts.items()], "word binary, n long")
-    for share in (1e-4, 1.0):
-        monkeypatch.setattr(suffix_tree, "SPREAD_SHARE", share)
-        usual = suffix_tree.usual_next(blocks, vocabulary, sum(counts.values()))
-        got = {bytes(r.word).decode(): r.times for r in vocabulary.join(usual, F.xxhash64("word") == usual["hash"]).collect()}
-        assert got == {w: max(n for (a, _), n in pairs.items() if a == w) for w in {a for a, _ in pairs}}
-        assert got["a"] == 10
-
-
-def test_counts_of_very_frequent_words_are_kept():
-    counts = np.array([0, 1, 3_000_000, 5 * 10**9, 10**12])
-    seen, chance = suffix_tree.take_apart(suffix_tree.own_values(counts, np.full(5, -2.5)), np.float32)
-    assert seen == pytest.approx(counts) and (chance == -2.5).all()
-
-
-def test_suffix_tree_chances_add_up_to_one():
-    strings, counts = [], []
-    text = b"\x0babab \x0babba \x0bb " * 20
-    for n in (1, 2, 3):
-        found = collections.Counter(text[i : i + n] for i in range(len(text) - n + 1) if b" " not in text[i : i + n - 1] and b"\x0b" not in text[i + 1 : i + n])
-        table = sorted((int.from_bytes(k, "big"), v) for k, v in found.items())
-        strings.append(np.array([k for k, _ in table], np.uint64))
-        counts.append(np.array([v for _, v in table]))
-    tree = suffix_tree.SuffixTree.fit(strings, counts)
-    for context in (b"\x0b", b"\x0ba", b"\x0bab", b"\x0bzz"):
-        total = sum(tree.chances(np.frombuffer(context + bytes([b]), np.uint8), np.arange(len(context) + 1))[-1] for b in range(256))
-        assert total == pytest.approx(1)
-
-
 ALL = {
     "near": lambda d: near_duplicates.near_duplicate_groups(d),
     "passages": lambda d: passages.remove_repeats(d),
