@@ -58,13 +58,24 @@ def unpack_words(high: np.ndarray, low: np.ndarray, word_bits: int, per_half: in
     return np.stack([half >> np.uint64(word_bits * k) & mask for half in (high, low) for k in reversed(range(per_half))], 1)
 
 
-def sum_equal(high: np.ndarray, low: np.ndarray, counts: np.ndarray):
-    """Sort entries and add the counts of equal ones.
+def sorting(high: np.ndarray, low: np.ndarray, bits: int) -> np.ndarray:
+    """The order of pairs of ``bits`` wide halves.  Sorting by the leading 64 bits is enough, unless these tie."""
+    if 2 * bits <= 64:
+        return np.argsort(high << np.uint64(bits) | low)
+    lead = high << np.uint64(64 - bits) | low >> np.uint64(2 * bits - 64)
+    order = np.argsort(lead)
+    lead, last = lead[order], low[order]
+    tied = (lead[1:] == lead[:-1]) & (last[1:] != last[:-1])
+    return np.lexsort((low, high)) if tied.any() else order
+
+
+def sum_equal(high: np.ndarray, low: np.ndarray, counts: np.ndarray, bits: int):
+    """Sort entries with ``bits`` wide halves and add the counts of equal ones.
 
     Returns both halves and the sums of the distinct entries, and for each entry
     given the number of its sum.
     """
-    order = np.lexsort((low, high))
+    order = sorting(high, low, bits)
     high, low = high[order], low[order]
     new = np.ones(len(high), bool)
     new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])

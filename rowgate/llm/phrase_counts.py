@@ -54,7 +54,7 @@ class PhraseCounter:
         packed = [filters.pack_words([number[at + k] for k in range(n)], self.word_bits, per_half) for n, at in places.items()]
         high, low = (np.concatenate(part) for part in zip(*packed, strict=True))
         weights = np.concatenate([weight[at] for at in places.values()])
-        high, low, counts, which = filters.sum_equal(*filters.permute(high, low, bits), weights)
+        high, low, counts, which = filters.sum_equal(*filters.permute(high, low, bits), weights, bits)
         edges = np.searchsorted(high >> np.uint64(bits - self.range_bits), np.arange((1 << self.range_bits) + 1))
         return high, low, counts, edges, np.split(which, np.cumsum([len(at) for at in places.values()])[:-1])
 
@@ -112,7 +112,7 @@ class PhraseCounter:
         def merged(key: tuple, table: pa.Table) -> pa.Table:
             number = key[-1].as_py()
             parts = [filters.read_filter(v.as_py(), bits - self.range_bits) for v in table.column("filter")]
-            high, low, counts, which = filters.sum_equal(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+            high, low, counts, which = filters.sum_equal(*(np.concatenate(x) for x in zip(*parts, strict=True)), bits)
             often = counts >= self.least
             high = high[often] | np.uint64(number << (bits - self.range_bits))
             words = filters.unpack_words(*filters.restore(high, low[often], bits), self.word_bits, per_half)

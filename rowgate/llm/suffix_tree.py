@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowgate.llm import counting_filters as filters
@@ -41,7 +41,7 @@ DISCOUNT = 0.5
 #: The frequency of a word is smoothed by adding this to its count.
 ADDED = 0.1
 #: Documents are grouped into blocks of about this many bytes.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,13 +68,17 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks whose words have their numbers in the vocabulary (0 for rare ones) and their counts."""
+    """Blocks whose words have their numbers in the vocabulary (0 for rare ones) and their counts.
+
+    A word that is not ``known`` occurs in this block only.
+    """
     for batch in batches:
         for i in range(batch.num_rows):
             count, learn, place = filters.read_numbers(batch.column("packed")[i].as_py(), 3)
             known = batch.column("known").slice(i, 1).flatten()
             at, number, n = (np.asarray(known.field(k)).astype(np.int64) for k in range(3))
-            table = np.zeros((2, max(int(place.max(initial=0)), int(at.max(initial=0))) + 1), np.int64)
+            seen = np.asarray(batch.column("seen").slice(i, 1).flatten())
+            table = np.stack([np.zeros_like(seen), seen])
             table[:, at] = number, n
             packed = filters.write_numbers(count, learn, place, *table)
             yield pa.RecordBatch.from_arrays([batch.column("block").slice(i, 1), batch.column("keys").slice(i, 1), pa.array([packed], pa.binary())], names=["block", "keys", "packed"])
@@ -103,9 +107,10 @@ class TreeCounter(PhraseCounter):
             for row in batch.to_pylist():
                 number, places = self.frequent_places(row)
                 places[1] = np.flatnonzero(number)
-                packed = [np.unique(np.stack(self.packed(number, at, n), 1), axis=0) for n, at in places.items()]
-                high, low = np.concatenate(packed).T.astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(high), row["block"])), pa.array(high), pa.array(low)], names=["block", "high", "low"])
+                high, low = (np.concatenate(x) for x in zip(*(self.packed(number, at, n) for n, at in places.items()), strict=True))
+                high, low, *_ = filters.sum_equal(high, low, np.ones(len(high), np.int64), 2 * self.word_bits)
+                columns = [np.full(len(high), row["block"]), high.astype(np.int64), low.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "high", "low"])
 
     def packed(self, number: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         return filters.pack_words([number[at + k] for k in range(length)], self.word_bits, 2)
@@ -216,15 +221,19 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     kind = dict(texts.dtypes)["key"]
     found = materialize(texts.mapInArrow(_word_blocks, f"block long, keys array<{kind}>, words array<binary>, seen array<long>, packed binary"), "word-blocks")
     listed = found.select("block", F.posexplode(F.arrays_zip("words", "seen")).alias("at", "w")).select("block", "at", F.col("w.words").alias("word"), "w.seen")
-    counted = materialize(listed.groupBy("word").agg(F.sum("seen").alias("f")).filter("f > 0"), "counts")
-    vocabulary = materialize(with_position(counted.filter(F.col("f") >= LEAST), [], ["word"], "id"), "vocabulary")
+    same = Window.partitionBy("word")
+    listed = listed.withColumns({"f": F.sum("seen").over(same), "first": F.row_number().over(same.orderBy("block")) == 1})
+    frequent = F.col("f") >= LEAST
+    listed = materialize(listed.select("block", "at", "f", "first", (F.col("f") > F.col("seen")).alias("shared"), F.when(frequent, F.col("word")).alias("word")), "counts")
+    vocabulary = materialize(with_position(listed.filter("first AND word IS NOT NULL").select("word", "f"), [], ["word"], "id"), "vocabulary")
     ends = texts.filter("learn").count()
-    words, kinds = counted.agg(F.coalesce(F.sum("f"), F.lit(0)), F.count(F.lit(1))).first()
+    words, kinds = listed.filter("first AND f > 0").agg(F.coalesce(F.sum("f"), F.lit(0)), F.count(F.lit(1))).first()
     total = words + ends + ADDED * (kinds + (ends > 0) + 1)
 
-    numbers = counted.join(vocabulary.select("word", "id"), "word", "left").select("word", F.coalesce("id", F.lit(0)).alias("id"), "f")
-    known = listed.drop("seen").join(numbers, "word").groupBy("block").agg(F.collect_list(F.struct("at", "id", "f")).alias("known"))
-    numbered = found.select("block", "keys", "packed").join(known, "block", "left").withColumn("known", F.coalesce("known", F.array().cast("array<struct<at: int, id: int, f: bigint>>")))
+    rare = listed.filter("word IS NULL AND shared").select("block", "at", F.lit(0).alias("id"), "f")
+    known = listed.filter("word IS NOT NULL").drop("f").join(vocabulary, "word").select("block", "at", "id", "f").unionByName(rare)
+    known = known.groupBy("block").agg(F.collect_list(F.struct("at", "id", "f")).alias("known"))
+    numbered = found.select("block", "keys", "seen", "packed").join(known, "block", "left").withColumn("known", F.coalesce("known", F.array().cast("array<struct<at: int, id: int, f: bigint>>")))
     numbered = materialize(numbered.mapInArrow(_numbered, f"block long, keys array<{kind}>, packed binary"), "numbered")
 
     counter = TreeCounter(vocabulary.agg(F.max("id")).first()[0], words, LEAST)

@@ -80,7 +80,15 @@ def test_filters_give_back_every_entry():
         mixed = counting_filters.permute(high, low, bits)
         back = counting_filters.unpack_words(*counting_filters.restore(*mixed, bits), word_bits, per_half)
         assert (back == np.stack(places, 1)).all()
-        high, low, counts, which = counting_filters.sum_equal(*mixed, np.full(5000, 2**33))
+        high, low, counts, which = counting_filters.sum_equal(*mixed, np.full(5000, 2**33), bits)
         assert (high[which] == mixed[0]).all() and (low[which] == mixed[1]).all() and counts.sum() == 5000 * 2**33
         stored = counting_filters.read_filter(counting_filters.write_filter(high, low, counts, bits), bits)
         assert all((a == b).all() for a, b in zip(stored, (high, low, counts), strict=True))
+
+
+def test_entries_are_sorted_by_all_their_bits():
+    rnd = np.random.default_rng(5)
+    for bits in (3, 32, 40, 62):
+        high, low = (rnd.integers(0, 2**min(bits, 3), 4000).astype(np.uint64) for _ in range(2))  # many ties
+        order = counting_filters.sorting(high, low, bits)
+        assert sorted(zip(high.tolist(), low.tolist(), strict=True)) == list(zip(high[order].tolist(), low[order].tolist(), strict=True))
