@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.operators.sequence import materialize
+from rowgate.operators.sequence import discard, materialize
 
 LABEL = "component"
 
@@ -61,8 +61,9 @@ def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
         content = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first()
         if content == state or content[0] == 0:
             return pairs.select("node", F.col("other").alias(LABEL))
-        state = content
+        state, before = content, pairs
         pairs = materialize(_round(pairs), "links")
+        discard(before)
 
 
 def connected_components(nodes: DataFrame, node_col: str, key_cols) -> DataFrame:

@@ -30,7 +30,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_root(spark)}/rowgate-tables/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    table._written_to = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` has written, once nothing reads them any more.  Other frames are left alone."""
+    for table in tables:
+        path = vars(table).pop("_written_to", None)
+        if path is not None:
+            jvm, session = table.sparkSession._jvm, table.sparkSession._jsparkSession
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(session.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def sliced(df: DataFrame, key_cols, order_cols, slices: int | None = None) -> DataFrame:
