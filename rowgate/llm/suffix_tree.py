@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 
 from rowgate.llm import counting_filters as filters
 from rowgate.llm.phrase_counts import PhraseCounter, with_answers
-from rowgate.llm.tables import documents, materialize, training_side
-from rowgate.llm.words import Words, blocks, gather
+from rowgate.llm.tables import discard, documents, materialize, training_side
+from rowgate.llm.words import Words, blocks, gather, mix
 from rowgate.operators.sequence import with_position
 
 #: Contexts and phrases that occur less often are not counted.
-LEAST = 20
+LEAST = 25
 #: Twice the log-likelihood gained per word that may follow must exceed this.
 DIVERGENCE = 4.0
 #: Taken from every count after a state, for its suffix to share out.
@@ -154,21 +154,29 @@ def retained_states(vocabulary: DataFrame, phrases: DataFrame, total: float) ->
     return chances.join(shares, "ids", "full")
 
 
-def _looked_up(keys: tuple[np.ndarray, np.ndarray], high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Where each pair of halves stands among distinct ``keys``; the number of keys for those missing."""
-    first, second = np.unique(keys[0]), np.unique(keys[1])
+class States:
+    """The part of the tree that one block asked for, by packed phrase."""
 
-    def code(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-        a, b = (np.minimum(np.searchsorted(t, x), len(t) - 1) for t, x in ((first, high), (second, low)))
-        return np.where((first[a] == high) & (second[b] == low), a * len(second) + b, -1)
+    def __init__(self, states: pa.Array):
+        self.high, self.low = (np.asarray(states.field(k)).astype(np.uint64) for k in (0, 1))
+        self.p, self.rest = (states.field(k).to_numpy(zero_copy_only=False).astype(float) for k in (2, 3))
+        codes = self._code(self.high, self.low)
+        self.order = np.argsort(codes)
+        self.codes = codes[self.order]
+        self.any = np.zeros(1 << 22, bool)  # most phrases of a text are not in the tree, which this tells at once
+        self.any[codes >> np.uint64(42)] = True
 
-    if not len(first):
-        return np.zeros(len(high), np.int64)
-    known = code(*keys)
-    order = np.argsort(known)
-    wanted = code(high, low)
-    at = np.minimum(np.searchsorted(known, wanted, sorter=order), len(known) - 1)
-    return np.where(known[order[at]] == wanted, order[at], len(known))
+    @staticmethod
+    def _code(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        return mix(high ^ mix(low + np.uint64(1)))
+
+    def find(self, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the given phrases are in the tree, and where."""
+        codes = self._code(high, low)
+        asked = np.flatnonzero(self.any[codes >> np.uint64(42)])
+        at = self.order[np.minimum(np.searchsorted(self.codes, codes[asked]), len(self.codes) - 1)]
+        same = (self.high[at] == high[asked]) & (self.low[at] == low[asked])
+        return asked[same], at[same]
 
 
 class Scorer:
@@ -193,17 +201,18 @@ class Scorer:
                     names=["key", "n_tokens", "n_known", "base_score", "score"])
 
     def _chances(self, number: np.ndarray, chance: np.ndarray, states: pa.Array) -> np.ndarray:
-        high, low = (np.asarray(states.field(k)).astype(np.uint64) for k in (0, 1))
-        p, rest = (np.append(states.field(k).to_numpy(zero_copy_only=False).astype(float), np.nan) for k in (2, 3))
-        chance, known = chance.copy(), number > 0
+        states, chance, known = States(states), chance.copy(), number > 0
         for size in (1, 2, 3):
             # Contexts of this size begin at ``at``; the word they predict is ``size`` places on.
             at = np.flatnonzero(np.logical_and.reduce([known[k : len(number) - size + k] for k in range(size)]))
-            share = rest[_looked_up((high, low), *self.counter.packed(number, at, size))]
-            at, share = at[~np.isnan(share)], share[~np.isnan(share)]
-            own = p[_looked_up((high, low), *self.counter.packed(number, at, size + 1))]
-            own[number[at + size] == 0] = np.nan
-            chance[at + size] = np.where(np.isnan(own), share * chance[at + size], own)
+            context, state = states.find(*self.counter.packed(number, at, size))
+            left = ~np.isnan(states.rest[state])
+            at = at[context[left]]
+            chance[at + size] *= states.rest[state[left]]
+            at = at[known[at + size]]
+            phrase, state = states.find(*self.counter.packed(number, at, size + 1))
+            own = ~np.isnan(states.p[state])
+            chance[at[phrase[own]] + size] = states.p[state[own]]
         return chance
 
 
@@ -235,12 +244,13 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     known = known.groupBy("block").agg(F.collect_list(F.struct("at", "id", "f")).alias("known"))
     numbered = found.select("block", "keys", "seen", "packed").join(known, "block", "left").withColumn("known", F.coalesce("known", F.array().cast("array<struct<at: int, id: int, f: bigint>>")))
     numbered = materialize(numbered.mapInArrow(_numbered, f"block long, keys array<{kind}>, packed binary"), "numbered")
+    discard(found, listed)
 
     counter = TreeCounter(vocabulary.agg(F.max("id")).first()[0], words, LEAST)
     texts_only = numbered.select("block", "packed")
     pairs, longer = counter.count(texts_only, [])
     phrases = pairs.unionByName(longer).filter("block IS NULL").select("ids", "f")
-    tree = retained_states(vocabulary, phrases, total).select(*counter.packed_columns(), "p", "rest")
+    tree = retained_states(vocabulary, phrases, total).select(*counter.packed_columns(), *[F.col(c).cast("float") for c in ("p", "rest")])
     asking = with_answers(with_answers(texts_only, pairs, "pair_parts", "left"), longer, "longer_parts", "left")
     asked = asking.mapInArrow(counter.ask, "block long, high long, low long")
     states = asked.join(tree, ["high", "low"]).groupBy("block").agg(F.collect_list(F.struct("high", "low", "p", "rest")).alias("states"))
