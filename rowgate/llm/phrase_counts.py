@@ -32,12 +32,14 @@ MERGED_SCHEMA = "range int, block long, frequent binary, ids array<int>, f long"
 class PhraseCounter:
     """Finds phrases that occur ``least`` times in texts whose words have numbers up to ``kinds``.
 
+    Phrases of three and four words must occur ``least_longer`` times, if that is given.
+
     Rows to count have a ``block`` number, columns that ``sequence`` understands, and group columns:
     phrases are counted for each group by itself.
     """
 
-    def __init__(self, kinds: int | None, words: int | None, least: int):
-        self.word_bits, self.least = int(kinds or 1).bit_length(), least
+    def __init__(self, kinds: int | None, words: int | None, least: int, least_longer: int | None = None):
+        self.word_bits, self.least = int(kinds or 1).bit_length(), {1: least, 2: max(least, least_longer or 0)}
         self.range_bits = min((int(words or 0) // RANGE_WORDS).bit_length(), self.word_bits)
 
     def sequence(self, row: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +115,7 @@ class PhraseCounter:
             number = key[-1].as_py()
             parts = [filters.read_filter(v.as_py(), bits - self.range_bits) for v in table.column("filter")]
             high, low, counts, which = filters.sum_equal(*(np.concatenate(x) for x in zip(*parts, strict=True)), bits)
-            often = counts >= self.least
+            often = counts >= self.least[per_half]
             high = high[often] | np.uint64(number << (bits - self.range_bits))
             words = filters.unpack_words(*filters.restore(high, low[often], bits), self.word_bits, per_half)
             rows = [{"ids": [i for i in ids if i], "f": f} for ids, f in zip(words.tolist(), counts[often].tolist(), strict=True)]

@@ -3,8 +3,8 @@
 The tree predicts each word, and the end of a text, from the words before it.  Its
 states are contexts of one to three words:
 
-* A context is considered when it and a word after it occur LEAST times or more, on
-  corpora of any size.  So the tree grows with the corpus; it is a distributed table.
+* A context is considered when it occurs with a word after it LEAST times or more (LEAST_LONGER
+  for two or three words), on corpora of any size.  So the tree grows with the corpus; it is a distributed table.
 * It is retained as a state when the words after it diverge from those after its
   longest proper suffix by more than chance explains (a likelihood-ratio test).
 * The distribution of a state gives a small part of what it has seen, and all that is
@@ -32,8 +32,8 @@ from rowgate.llm.tables import discard, documents, materialize, training_side
 from rowgate.llm.words import Words, blocks, gather, mix
 from rowgate.operators.sequence import with_position
 
-#: Contexts and phrases that occur less often are not counted.
-LEAST = 25
+#: Words and pairs of words that occur less often are not counted, and neither are longer phrases below LEAST_LONGER.
+LEAST, LEAST_LONGER = 25, 100
 #: Twice the log-likelihood gained per word that may follow must exceed this.
 DIVERGENCE = 4.0
 #: Taken from every count after a state, for its suffix to share out.
@@ -42,6 +42,8 @@ DISCOUNT = 0.5
 ADDED = 0.1
 #: Documents are grouped into blocks of about this many bytes.
 BLOCK_BYTES = 4_000_000
+#: What a block is told about each of its phrases that is in the tree; NaN where ``p`` or ``rest`` does not apply.
+STATE = ("high", "low", "p", "rest")
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,9 +159,8 @@ def retained_states(vocabulary: DataFrame, phrases: DataFrame, total: float) ->
 class States:
     """The part of the tree that one block asked for, by packed phrase."""
 
-    def __init__(self, states: pa.Array):
-        self.high, self.low = (np.asarray(states.field(k)).astype(np.uint64) for k in (0, 1))
-        self.p, self.rest = (states.field(k).to_numpy(zero_copy_only=False).astype(float) for k in (2, 3))
+    def __init__(self, high: np.ndarray, low: np.ndarray, p: np.ndarray, rest: np.ndarray):
+        self.high, self.low, self.p, self.rest = high.astype(np.uint64), low.astype(np.uint64), p.astype(float), rest.astype(float)
         codes = self._code(self.high, self.low)
         self.order = np.argsort(codes)
         self.codes = codes[self.order]
@@ -192,16 +193,16 @@ class Scorer:
                 number, count, _, ends = self.counter.tokens(row)
                 count = np.where(count < 0, self.ends, count)
                 base = (count + ADDED) / self.total
-                states = batch.column("states").slice(i, 1).flatten()
-                scores = self._chances(number, base, states) if len(states) else base
+                states = [np.asarray(batch.column(c).slice(i, 1).flatten()) for c in STATE]
+                scores = self._chances(number, base, States(*states)) if len(states[0]) else base
                 starts = np.concatenate([[0], ends[:-1] + 1])
                 sums = [np.add.reduceat(x, starts) for x in (count > 0, np.log10(base), np.log10(scores))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("keys").slice(i, 1).flatten(), *map(pa.array, (np.diff(ends, prepend=-1), sums[0].astype(np.int64), *sums[1:]))],
                     names=["key", "n_tokens", "n_known", "base_score", "score"])
 
-    def _chances(self, number: np.ndarray, chance: np.ndarray, states: pa.Array) -> np.ndarray:
-        states, chance, known = States(states), chance.copy(), number > 0
+    def _chances(self, number: np.ndarray, chance: np.ndarray, states: States) -> np.ndarray:
+        chance, known = chance.copy(), number > 0
         for size in (1, 2, 3):
             # Contexts of this size begin at ``at``; the word they predict is ``size`` places on.
             at = np.flatnonzero(np.logical_and.reduce([known[k : len(number) - size + k] for k in range(size)]))
@@ -246,14 +247,14 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     numbered = materialize(numbered.mapInArrow(_numbered, f"block long, keys array<{kind}>, packed binary"), "numbered")
     discard(found, listed)
 
-    counter = TreeCounter(vocabulary.agg(F.max("id")).first()[0], words, LEAST)
+    counter = TreeCounter(vocabulary.agg(F.max("id")).first()[0], words, LEAST, LEAST_LONGER)
     texts_only = numbered.select("block", "packed")
     pairs, longer = counter.count(texts_only, [])
     phrases = pairs.unionByName(longer).filter("block IS NULL").select("ids", "f")
-    tree = retained_states(vocabulary, phrases, total).select(*counter.packed_columns(), *[F.col(c).cast("float") for c in ("p", "rest")])
+    tree = retained_states(vocabulary, phrases, total).select(*counter.packed_columns(), *[F.coalesce(F.col(c).cast("float"), F.lit(float("nan")).cast("float")).alias(c) for c in ("p", "rest")])
     asking = with_answers(with_answers(texts_only, pairs, "pair_parts", "left"), longer, "longer_parts", "left")
     asked = asking.mapInArrow(counter.ask, "block long, high long, low long")
-    states = asked.join(tree, ["high", "low"]).groupBy("block").agg(F.collect_list(F.struct("high", "low", "p", "rest")).alias("states"))
+    states = asked.join(tree, ["high", "low"]).groupBy("block").agg(*[F.collect_list(c).alias(c) for c in STATE])
     done = numbered.join(states, "block", "left").mapInArrow(
         Scorer(counter, ends, total), f"key {kind}, n_tokens long, n_known long, base_score double, score double")
     return done.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(words + ends).cast("long").alias("train_tokens"), "base_score", "score")

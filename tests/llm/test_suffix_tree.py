@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowgate.llm import phrase_counts, suffix_tree
 
-LEAST = 4
+LEAST, LONGER = 4, 7
 
 
 class Tree:
@@ -22,7 +22,7 @@ class Tree:
         self.total = sum(map(len, texts)) + self.ends + 0.1 * (kinds + (self.ends > 0) + 1)
         self.after = collections.defaultdict(dict)
         for phrase, n in self.f.items():
-            if len(phrase) > 1 and n >= LEAST:
+            if len(phrase) > 1 and n >= (LEAST if len(phrase) == 2 else LONGER):
                 self.after[phrase[:-1]][phrase[-1]] = n
         self.states = {}
         for context in sorted(self.after, key=len):
@@ -61,6 +61,7 @@ def made_up_texts():
 @pytest.mark.parametrize("ranges", [2_000_000, 100])
 def test_every_text_gets_the_chance_of_its_words(spark, monkeypatch, ranges):
     monkeypatch.setattr(suffix_tree, "LEAST", LEAST)
+    monkeypatch.setattr(suffix_tree, "LEAST_LONGER", LONGER)
     monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 700)
     monkeypatch.setattr(phrase_counts, "RANGE_WORDS", ranges)
     texts = made_up_texts()
