@@ -53,7 +53,7 @@ def fingerprint_sums(text: Column) -> Column:
     none = F.array().cast("array<string>")
     paragraphs = F.coalesce(F.split(filled, PARAGRAPH_END), none)
     clauses = F.coalesce(F.split(filled, CLAUSE_END), none)
-    strong = _summed(paragraphs, lambda p: [*_halves(F.xxhash64(p, F.lit(1))), *_halves(F.xxhash64(p, F.lit(2)))], 4)
+    strong = _summed(paragraphs, lambda p: [*_halves(F.xxhash64(F.lit(1), p)), *_halves(F.xxhash64(F.lit(2), p))], 4)
     bits = _summed(
         F.transform(clauses, lambda s: F.xxhash64(s)),
         lambda h: [F.shiftrightunsigned(h, i).bitwiseAND(PAIR) for i in range(PAIRS)],
@@ -64,9 +64,19 @@ def fingerprint_sums(text: Column) -> Column:
     )
 
 
+def _combined(a: Column, b: Column, sign: int) -> Column:
+    sums = F.zip_with(a, b, lambda x, y: x + sign * y)
+    return F.transform(sums, lambda s, i: F.when(i < 4, s.bitwiseAND(LOW)).otherwise(s))
+
+
 def add_sums(a: Column, b: Column) -> Column:
-    """The fingerprint of two texts' paragraphs together."""
-    return F.zip_with(a, b, lambda x, y: x + y)
+    """The fingerprint of two texts' paragraphs together: that of a text after ``b`` was inserted."""
+    return _combined(a, b, 1)
+
+
+def subtract_sums(a: Column, b: Column) -> Column:
+    """The fingerprint of a text after the paragraphs of ``b``, which it must have, were deleted."""
+    return _combined(a, b, -1)
 
 
 def fingerprint_text(sums: Column) -> Column:

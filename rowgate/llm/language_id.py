@@ -38,7 +38,6 @@ TRAIN_EACH = 20
 RIDGE = 1.0
 ROWS_AT_ONCE = 256
 
-LETTER = re.compile(r"[^\W\d_]")
 ASCII_LETTER = re.compile(rb"[A-Za-z]")
 #: Small letters, bytes beyond ASCII, and a blank for everything else.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
@@ -70,7 +69,7 @@ def presence(texts: pa.Array) -> np.ndarray:
 
 
 def has_letter(text: bytes) -> bool:
-    return bool(ASCII_LETTER.search(text) or LETTER.search(text.decode()))
+    return bool(ASCII_LETTER.search(text)) or any(map(str.isalpha, text.decode()))
 
 
 @dataclass

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowgate.llm.tables import documents, materialize
+from rowgate.operators.joins import fits_broadcast
 from rowgate.llm.words import Words, blocks, byte_set
 
 #: Weights of the sources in order of their names, repeating.
@@ -145,6 +146,8 @@ def mix_sources(docs: DataFrame, seed: int = 0, keep_text: bool = True) -> DataF
     part = F.when(F.col("_cut").isNull(), F.lit(0)).when(F.col("_key") > F.col("_cut"), F.col("_size")).when(
         F.col("_key") == F.col("_cut"), F.floor(F.col("_last") * F.col("_size") / F.col("_tied"))
     ).otherwise(0)
+    if fits_broadcast(cuts):  # one row for each source, so documents stay where they are
+        cuts = F.broadcast(cuts)
     return sized.join(cuts, sized["source"].eqNullSafe(cuts["_source"]), "left").select(
         *[c for c in docs.columns if keep_text or c != "text"],
         F.col("_size").alias("size"), F.col("source_size").cast("long").alias("source_size"), "target",

@@ -17,9 +17,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rowgate.llm.tables import documents
 from rowgate.llm.words import blocks
@@ -57,10 +59,10 @@ PRIVATE_KEY = re.compile(
 PATTERNS = {
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"[0-9a-f]{24,}"),
-    "url_login": re.compile(r"(?<=://)[^\s/:@]++:[^\s/:@]++(?=@)"),
+    "url_login": re.compile(r"(?<=://)[^\s/:@]++:(?!\d{1,5}/)(?:(?!://)[^\s@])++(?=@)"),
     "private_key": PRIVATE_KEY,
     "github": re.compile(r"gh[oprsu]_[A-Za-z0-9]{36,}"),
-    "jwt": re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    "jwt": re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++"),
 }
 
 FINDINGS = "array<struct<start:int,`end`:int,kind:string>>"
@@ -97,13 +99,14 @@ def scan_versions(versions: DataFrame, content: str, ledger_path: str, rule_vers
     does not exist yet, and later runs given the same folder scan only what is new.
     """
     spark = versions.sparkSession
+    versions = versions.drop(*({"blob", "findings"} - {content}))
     text = F.coalesce(F.col(f"`{content}`"), F.lit(""))
-    addressed = versions.withColumn("blob", F.sha2(text.cast("binary"), 256)).drop("findings")
+    addressed = versions.withColumn("blob", F.sha2(text.cast("binary"), 256))
 
     scanned = read_ledger(spark, ledger_path).filter(F.col("rule_version") == rule_version)
     # One copy stands for its blob.  It is picked by row key, so that only short keys are grouped;
     # rows with equal keys and contents are both scanned, and count once below.
-    row_key = F.xxhash64(*[F.col(f"`{c}`") for c, kind in versions.dtypes if c != content and "map" not in kind])
+    row_key = F.xxhash64(F.lit(0), *[F.col(f"`{c}`") for c, kind in versions.dtypes if c != content and "map" not in kind])
     unseen = (
         addressed.groupBy("blob").agg(F.min(row_key).alias("_row"))
         .join(scanned.select("blob"), "blob", "left_anti")
@@ -147,21 +150,27 @@ def spans_text(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
 
-def masked(text: Column, findings: Column) -> Column:
-    """``text`` with every span of ``findings`` replaced by its kind in brackets; overlapping spans become one mark."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+@F.pandas_udf(StringType())
+def _cut_out(texts: pd.Series, findings: pd.Series) -> pd.Series:
+    """Texts with their findings, which come by start, replaced by marks."""
 
-    def add(so_far: Column, f: Column) -> Column:
-        between = F.substring(text, so_far["at"] + 1, F.greatest(f["start"] - so_far["at"], F.lit(0)))
-        mark = F.when(f["start"] >= so_far["at"], F.concat(F.lit("["), f["kind"], F.lit("]"))).otherwise("")
-        return F.struct(
-            F.concat(so_far["done"], between, mark).alias("done"), F.greatest(so_far["at"], f["end"]).alias("at")
-        )
+    def cut(text: str | None, found) -> str | None:
+        if text is None:
+            return None
+        parts, at = [], 0
+        for f in found:
+            if f["start"] >= at:
+                parts += [text[at : f["start"]], f"[{f['kind']}]"]
+            at = max(at, f["end"])
+        return "".join([*parts, text[at:]])
 
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["done"], F.substring(text, so_far["at"] + 1, F.length(text)))
+    return pd.Series([cut(*row) for row in zip(texts, findings, strict=True)], dtype=object)
 
-    return F.when(F.size(findings) > 0, F.aggregate(findings, start, add, finish)).otherwise(text)
+
+def masked(text: Column, findings: Column) -> Column:
+    """``text`` with every span of ``findings`` replaced by its kind in brackets; overlapping spans become one mark."""
+    hit = F.size(findings) > 0
+    return F.when(hit, _cut_out(F.when(hit, text), findings)).otherwise(text)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

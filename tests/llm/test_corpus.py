@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,21 @@ def test_secrets_found_once_per_text_and_joined_to_every_copy(spark, tmp_path):
     assert secret_scan.read_ledger(spark, ledger).count() == 2 * (scanned + 1)
 
 
+def test_secrets_of_odd_texts(spark, tmp_path):
+    # The logins and tokens below are made up for this test.
+    find = lambda text: [text[a:b] for a, b, _ in secret_scan.find_secrets(text)]
+    assert find("ftp://me:a:b/c@host http://site:8080/page@2x") == ["me:a:b/c"]
+    token = "eyJ" + "a1" * 5
+    assert find(f"see {token}.{token}.x-_9, or") == [f"{token}.{token}.x-_9"]
+    start = time.perf_counter()
+    assert find("eyJ" * 300_000) == []
+    sums = " ".join(f"{i:032x}" for i in range(30_000))
+    rows = spark.createDataFrame([(sums, 1, "x")], "text string, findings int, blob string")
+    found = secret_scan.scan_versions(rows, "text", f"{tmp_path}/odd")
+    assert found.select(secret_scan.masked(F.col("text"), F.col("findings")).alias("m")).first().m == " ".join(["[hex]"] * 30_000)
+    assert time.perf_counter() - start < 60
+
+
 def test_no_part_of_a_private_key_survives_masking(spark, tmp_path):
     # The keys and the login below are random letters, made up for this test.
     rnd = random.Random(3)
@@ -140,6 +156,10 @@ def test_fingerprints(spark, docs, tables):
     sums = fingerprints.fingerprint_sums
     row = spark.range(1).select(fingerprints.likeness(sums(both), sums(turned)).alias("same"), sums(both).alias("x"), sums(a).alias("a"), sums(b).alias("b")).first()
     assert row.same == 1.0 and row.x[4:] == [p + q for p, q in zip(row.a, row.b, strict=True)][4:]
+    updated = spark.range(1).select(
+        (fingerprints.add_sums(sums(a), sums(b)) == sums(turned)).alias("inserted"),
+        (fingerprints.subtract_sums(sums(both), sums(b)) == sums(a)).alias("deleted")).first()
+    assert updated.inserted and updated.deleted
 
 
 def test_benchmark_passages(spark, tables):
@@ -283,6 +303,10 @@ def test_quality_rules_separate_held_out_texts(spark, tables):
     assert len(rows) == len(TEXTS) and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_letters():
+    assert [language_id.has_letter(t.encode()) for t in ("x", "12 é", "語", "½ ²", "Ⅷ", "_ 1", "")] == [True] * 3 + [False] * 4
+
+
 def test_suffix_tree_scores(spark, tables):
     rows = {r.doc_id: r for r in suffix_tree.document_scores(spark, tables).collect()}
     counts = collections.Counter()
