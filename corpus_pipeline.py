@@ -15,6 +15,9 @@ from rowgate.llm import language_id, mixing, near_duplicates, phrase_index, secr
 from rowgate.llm.tables import documents, materialize
 from rowgate.session import read_table, run_folder
 
+#: Tells rows apart within a stage, whatever their ids are.
+KEY = "_document_key"
+
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in a language; ``lang`` is filled in where it was missing.  Texts without letters go."""
@@ -24,19 +27,24 @@ def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one row of each id."""
-    groups = near_duplicates.near_duplicate_groups(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = groups.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    """Keep the first document of each group of near duplicates, and one row of each id.
+
+    Documents without an id come after all others, and each text among them counts as one document.
+    """
+    own = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(1 << 62)
+    keyed = docs.withColumn(KEY, F.coalesce(F.col("doc_id").cast("long"), own))
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col(KEY).alias("doc_id"), "text"))
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(KEY)).distinct()
+    return keyed.join(kept, KEY, "left_semi").dropDuplicates([KEY]).select(*docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more."""
-    found, matches = phrase_index.find_items(docs, read_table(spark, tables_dir, "benchmark"))
+    """Drop documents of which benchmark passages make up a twentieth or more, each judged by its own text."""
+    keyed = docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+    found, matches = phrase_index.find_items(keyed.select(F.col(KEY).alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
     hits = phrase_index.covered_words(matches.filter("exact"))
     dirty = found.join(hits, "row").filter(phrase_index.contaminated(F.col("n_hit"), F.col("n_words")))
-    dirty = dirty.select(F.col("doc_id").alias("_dirty")).distinct()
-    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["_dirty"]), "left_anti")
+    return keyed.join(dirty.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
