@@ -41,7 +41,7 @@ DISCOUNT = 0.5
 #: The frequency of a word is smoothed by adding this to its count.
 ADDED = 0.1
 #: Documents are grouped into blocks of about this many bytes.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: What a block is told about each of its phrases that is in the tree; NaN where ``p`` or ``rest`` does not apply.
 STATE = ("high", "low", "p", "rest")
 
