@@ -8,10 +8,10 @@ deleted by adding or subtracting its vector, without the rest of the text.
 A paragraph's vector has two parts:
 
 * four 32-bit numbers from its whole content, which tell texts apart;
-* 64 small numbers: for each bit of a 64-bit hash, how many of the paragraph's
-  clauses have that bit set, and the number of its clauses.  The squared
-  differences of these sums estimate by how many clauses two texts differ,
-  which gives a likeness between 0 and 1.
+* the number of its runs, and 128 sums over these runs.  A run is a clause, or
+  a piece of a long one, so every text has some.  Each run adds 1 or -1, by its
+  hash, to one of the sums.  Comparing two texts' sums gives a likeness between
+  0 and 1, in which a run that repeats many times can't outweigh all others.
 
 Everything is built-in column expressions; nothing leaves the JVM.
 """
@@ -25,11 +25,11 @@ from rowgate.llm.tables import documents
 from rowgate.operators.sequence import with_neighbours
 
 PARAGRAPH_END = "\n"
-CLAUSE_END = r"[.,;:!?|\n]+\s*"
+#: Up to 32 characters within a line, with the marks that end a clause.
+RUN = r"[^.,;:!?|、。！？\n]{1,32}+[.,;:!?|、。！？]{0,8}+|[.,;:!?|、。！？]{1,8}+"
 LOW = (1 << 32) - 1
-#: Two counters of 32 bits share one long: bits ``i`` and ``i + 32`` of a hash.
-PAIR = (1 << 32) + 1
-PAIRS = 32
+#: Number of sums over runs.
+RUN_SUMS = 128
 #: Texts without a document id come last.
 NO_ID = -(2**63)
 
@@ -44,24 +44,35 @@ def _summed(parts: Column, numbers, count: int) -> Column:
     return F.aggregate(parts, zeros, lambda total, p: F.zip_with(total, F.array(*numbers(p)), lambda x, y: x + y))
 
 
+def _split_by(runs: Column, first_bit: int, bits: int) -> Column:
+    """Hashed runs as an array of arrays, by the value of some bits of the hash."""
+    one, last = 1 << first_bit, ((1 << bits) - 1) << first_bit
+    values = F.sequence(F.lit(0), F.lit(last), F.lit(one))
+    return F.transform(values, lambda value: F.filter(runs, lambda run: run.bitwiseAND(last) == value))
+
+
+def _run_sums(runs: Column) -> Column:
+    """Sum the signs of hashed runs by their last 7 bits, in two steps, so that few runs are looked at often."""
+
+    def total(same: Column) -> Column:
+        return F.aggregate(same, F.lit(0).cast("long"), lambda t, run: t + F.when(run < 0, -1).otherwise(1))
+
+    return F.flatten(F.transform(_split_by(runs, 0, 4), lambda group: F.transform(_split_by(group, 4, 3), total)))
+
+
 def fingerprint_sums(text: Column) -> Column:
-    """The fingerprint as ``array<long>``: 4 strong sums, the number of clauses, 32 pairs of bit counts.
+    """The fingerprint as ``array<long>``: 4 strong sums, the number of runs, 128 sums over runs.
 
     NULL and empty texts have no paragraphs, so all their sums are 0.
     """
     filled = F.when(F.length(text) > 0, text)
     none = F.array().cast("array<string>")
     paragraphs = F.coalesce(F.split(filled, PARAGRAPH_END), none)
-    clauses = F.coalesce(F.split(filled, CLAUSE_END), none)
+    runs = F.transform(F.coalesce(F.regexp_extract_all(filled, F.lit(RUN), F.lit(0)), none), lambda r: F.xxhash64(r))
     strong = _summed(paragraphs, lambda p: [*_halves(F.xxhash64(F.lit(1), p)), *_halves(F.xxhash64(F.lit(2), p))], 4)
-    bits = _summed(
-        F.transform(clauses, lambda s: F.xxhash64(s)),
-        lambda h: [F.shiftrightunsigned(h, i).bitwiseAND(PAIR) for i in range(PAIRS)],
-        PAIRS,
-    )
-    return F.concat(
-        F.transform(strong, lambda s: s.bitwiseAND(LOW)), F.array(F.size(clauses).cast("long")), bits
-    )
+    # An array of one array, so that the runs are found once and not once for each group.
+    weak = F.transform(F.array(runs), lambda r: F.concat(F.array(F.size(r).cast("long")), _run_sums(r)))[0]
+    return F.concat(F.transform(strong, lambda s: s.bitwiseAND(LOW)), weak)
 
 
 def _combined(a: Column, b: Column, sign: int) -> Column:
@@ -80,38 +91,34 @@ def subtract_sums(a: Column, b: Column) -> Column:
 
 
 def fingerprint_text(sums: Column) -> Column:
-    """The sums as fixed-width hexadecimal digits."""
-    return F.lower(F.array_join(F.transform(sums, lambda s: F.lpad(F.hex(s), 16, "0")), ""))
-
-
-def _spread(a: Column, b: Column | None = None) -> Column:
-    """Mean square of the signed bit sums of one fingerprint, or of the difference of two."""
-    n = a[4] if b is None else a[4] - b[4]
+    """The sums modulo 2**32 as fixed-width hexadecimal digits."""
+    return F.lower(F.array_join(F.transform(sums, lambda s: F.lpad(F.hex(s.bitwiseAND(LOW)), 8, "0")), ""))
 
-    def squares(low: Column, high: Column) -> Column:
-        # A bit that is not set counts as -1, so that clauses without relation cancel out.
-        x, y = (2 * low - n).cast("double"), (2 * high - n).cast("double")
-        return x * x + y * y
 
-    def of_one(x: Column) -> Column:
-        return squares(*_halves(x))
-
-    def of_two(x: Column, y: Column) -> Column:
-        return squares(*[p - q for p, q in zip(_halves(x), _halves(y), strict=True)])
-
-    bits = F.slice(a, 6, PAIRS)
-    each = F.transform(bits, of_one) if b is None else F.zip_with(bits, F.slice(b, 6, PAIRS), of_two)
-    return F.aggregate(each, F.lit(0.0), lambda total, x: total + x) / (2 * PAIRS)
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda t, x: t + x)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of clauses that two fingerprints have in common, 0 to 1.
+    """Estimated share of runs that two fingerprints have in common, 0 to 1.
 
-    Equal fingerprints give exactly 1; an empty and a non-empty text give 0.
+    It is the mean of two shares: one counts a run as often as it occurs, the
+    other gives each sum the same weight, however often its runs repeat.  Equal
+    fingerprints give exactly 1; a text with runs and one without give 0.
     """
-    whole = _spread(a) + _spread(b)
-    estimate = F.least(F.lit(1.0), F.greatest(F.lit(0.0), 1 - _spread(a, b) / F.when(whole > 0, whole)))
-    return F.when(a == b, 1.0).when((a[4] == 0) | (b[4] == 0), 0.0).otherwise(F.coalesce(estimate, F.lit(0.0)))
+
+    def numbers(sums: Column) -> Column:
+        return F.slice(sums, 6, RUN_SUMS).cast("array<double>")
+
+    products = F.zip_with(numbers(a), numbers(b), lambda x, y: 2 * x * y)
+    squares = F.zip_with(numbers(a), numbers(b), lambda x, y: x * x + y * y)
+    used = F.size(F.filter(squares, lambda x: x > 0))
+    by_count = _total(products) / F.when(used > 0, _total(squares))
+    mean = _total(F.zip_with(products, squares, lambda p, q: F.when(q > 0, p / q).otherwise(0.0))) / F.when(used > 0, used)
+    # For sums of many runs, a share s of common runs gives a mean m with s = 2m / (1 + m * m).
+    by_kind = 2 * mean / (1 + mean * mean)
+    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (by_count + by_kind) / 2))
+    return F.when(a == b, 1.0).when((a[4] == 0) | (b[4] == 0), 0.0).otherwise(F.coalesce(share, F.lit(0.0)))
 
 
 def edited_with_next(docs: DataFrame) -> DataFrame:

@@ -162,6 +162,24 @@ def test_fingerprints(spark, docs, tables):
     assert updated.inserted and updated.deleted
 
 
+def test_fingerprint_likeness_after_half_was_replaced(spark):
+    rnd = random.Random(3)
+    words = ["".join(rnd.choices("abcdefghij", k=6)) for _ in range(2000)]
+    plain, other = " ".join(words[:1000]), " ".join(words[1000:])
+    lines = "\n".join(["the same line again"] * 100 + words[:200])
+    mixed = "\n".join(w for pair in zip(words[:200], ["the same line again"] * 200, strict=True) for w in pair)
+    dense = "".join(chr(0x4E00 + rnd.randrange(5000)) for _ in range(3000))
+    texts = [plain, lines, mixed, dense, "the same line again\n" * 100]
+    rows = [(t, t[: len(t) - len(t) // 2] + other[: len(t) // 2], other) for t in texts]
+    sums = fingerprints.fingerprint_sums
+    got = spark.createDataFrame(rows, "a string, b string, c string").select(
+        fingerprints.likeness(sums(F.col("a")), sums(F.col("b"))).alias("edited"),
+        fingerprints.likeness(sums(F.col("a")), sums(F.col("c"))).alias("unrelated"),
+        fingerprints.likeness(sums(F.col("a")), sums(F.lit(""))).alias("empty")).collect()
+    for row in got:
+        assert row.edited > 0.2 and row.unrelated < 0.4 and row.edited > row.unrelated and row.empty == 0, got
+
+
 def test_benchmark_passages(spark, tables):
     items = [(str(r.item_id), BENCHMARK_WORD.findall(small(r.text))) for r in spark.read.parquet(f"{tables}/benchmark.parquet").collect()]
     got = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.contaminated) for r in phrase_index.benchmark_overlap(spark, tables).collect()}
