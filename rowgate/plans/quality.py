@@ -19,7 +19,9 @@ from rowgate.operators.joins import join_dimension
 from rowgate.operators.validate import INTAKE_RULES, failed_flag
 from rowgate.plans.common import file_attributes, lines, records
 from rowgate.plans.records import valid_records
-from rowgate.sources.records import RECORD_KEYS, is_blank, parse_json_object, raw_values, variant_kind
+from rowgate.sources.records import (
+    RECORD_KEYS, is_blank, long_numbers, parse_json_object, raw_values, record_lines, variant_kind,
+)
 
 
 def _stack(agg_row: DataFrame, rows: list[tuple[list[Column], list[str]]]) -> DataFrame:
@@ -120,8 +122,8 @@ EXPECTED_KINDS = {
 def _parsed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-corrupt records with their raw top-level values (VARIANT, as parsed)."""
     ls = lines(spark, tables_dir)
-    parsed = ls.filter(~is_blank(F.col("line"))).select(
-        "line_id", "file_id", parse_json_object(F.col("line")).alias("_p")
+    parsed = record_lines(ls).select(
+        "line_id", "file_id", parse_json_object(F.col("line")).alias("_p"), long_numbers(F.col("line")).alias("_long")
     )
     return parsed.filter(F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull())
 
@@ -131,7 +133,7 @@ def _kinds(objs: DataFrame) -> DataFrame:
     cols = []
     for k in RECORD_KEYS:
         v = F.col("_p")[k]
-        cols += [variant_kind(v).alias(f"{k}__kind"), F.variant_get(v, "$", "string").alias(f"{k}__text")]
+        cols += [variant_kind(v, F.col("_long")[k]).alias(f"{k}__kind"), F.variant_get(v, "$", "string").alias(f"{k}__text")]
     return objs.select("line_id", "file_id", *cols)
 
 

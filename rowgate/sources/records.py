@@ -13,8 +13,10 @@ Record semantics:
   field is null and ``corrupt_text`` holds the line exactly as stored.
 * Keys match case-sensitively.  ``id`` and ``age`` keep only JSON integers in
   64-bit range; ``name`` and ``office`` keep only JSON strings, unchanged;
-  ``ts`` keeps a string's text or a number's digits; ``addr.city`` keeps a
+  ``ts`` keeps a string's text or a number as written; ``addr.city`` keeps a
   string inside an ``addr`` object.
+* Of a key that an object repeats, the last value counts.  Spark accepts such
+  objects only with a session setting, which reading records turns on.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **_STRICT}
 
 BLANK_PATTERN = r"^[ \t\r]*$"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+TS_NUMBER = r'"ts"[ \t\r]*:[ \t\r]*(-?[0-9][0-9.eE+-]*)'
 
 
 def is_blank(line: Column) -> Column:
@@ -47,13 +51,28 @@ def without_bom(line: Column) -> Column:
     return F.regexp_replace(line, "^\ufeff", "")
 
 
-def variant_kind(v: Column) -> Column:
+def record_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The lines that are not blank, in a session that accepts objects with repeated keys."""
+    lines.sparkSession.conf.set(REPEATED_KEYS, "true")
+    return lines.filter(~is_blank(F.col(line_col)))
+
+
+def long_numbers(line: Column) -> Column:
+    """A struct of the record's values as text if the line may hold integers beyond 64 bits, else NULL."""
+    schema = ", ".join(f"{k} STRING" for k in RECORD_KEYS)
+    return F.when(line.rlike("[0-9]{19}"), F.from_json(without_bom(line), schema, _STRICT))
+
+
+def variant_kind(v: Column, text: Column | None = None) -> Column:
     """The JSON kind of a variant value as a word.
 
-    integer (number without fraction or exponent that fits 64 bits), decimal,
-    string, boolean, object, array or null; SQL NULL when the key is absent.
+    integer (number without fraction or exponent), decimal, string, boolean,
+    object, array or null; SQL NULL when the key is absent.  Integers beyond 64
+    bits are only told from decimals if their ``text`` is given.
     """
     t = F.schema_of_variant(v)
+    if text is not None:
+        t = F.when((t.startswith("DECIMAL") | (t == "DOUBLE")) & text.rlike("^-?[0-9]+$"), "BIGINT").otherwise(t)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(t == "BIGINT", "integer")
@@ -75,10 +94,21 @@ def _as_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def _as_text_or_number(v: Column) -> Column:
+def _as_text_or_number(v: Column, line: Column) -> Column:
+    """A string's text, or a number as the line writes it after the key ``ts``.
+
+    A variant keeps a number's value but not its form (``1.50``, ``1e3``).  The
+    last number of the same value after such a key is taken from the line.
+    """
     t = F.schema_of_variant(v)
-    number = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE")
-    return F.when((t == "STRING") | number, F.variant_get(v, "$", "string"))
+    text = F.variant_get(v, "$", "string")
+    written = F.filter(
+        F.regexp_extract_all(line, F.lit(TS_NUMBER), F.lit(1)),
+        lambda number: number.try_cast("double") == F.variant_get(v, "$", "double"),
+    )
+    return F.when((t == "STRING") | (t == "BIGINT"), text).when(
+        t.startswith("DECIMAL") | (t == "DOUBLE"), F.coalesce(F.try_element_at(written, F.lit(-1)), text)
+    )
 
 
 def parse_json_object(line: Column) -> Column:
@@ -100,7 +130,7 @@ def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     keep = [c for c in lines.columns if c != line_col]
     line = F.col(line_col)
-    parsed = lines.filter(~is_blank(line)).select(
+    parsed = record_lines(lines, line_col).select(
         *keep, line.alias("_line"), parse_json_object(line).alias("_p")
     )
     p = F.col("_p")
@@ -121,7 +151,7 @@ def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
         field(_as_string(p["name"])).alias("name"),
         field(_as_bigint(p["age"])).alias("age"),
         field(_as_string(p["office"])).alias("office"),
-        field(_as_text_or_number(p["ts"])).alias("ts"),
+        field(_as_text_or_number(p["ts"], F.col("_line"))).alias("ts"),
         field(addr_struct).alias("addr"),
         F.when(bad, F.col("_line")).alias("corrupt_text"),
     )
@@ -136,7 +166,7 @@ def raw_values(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     keep = [c for c in lines.columns if c != line_col]
     line = F.col(line_col)
-    objects = lines.filter(~is_blank(line)).select(
+    objects = record_lines(lines, line_col).select(
         *keep,
         F.from_json(without_bom(line), "MAP<STRING, VARIANT>", _STRICT).alias("_m"),
     )

@@ -8,7 +8,17 @@ from __future__ import annotations
 
 import json
 
-_DECODER = json.JSONDecoder(parse_constant=lambda name: (_ for _ in ()).throw(ValueError(name)))
+
+class Written(float):
+    """A number with a fraction or an exponent, and its text."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+_DECODER = json.JSONDecoder(parse_float=Written, parse_constant=lambda name: (_ for _ in ()).throw(ValueError(name)))
 BLANK = set(" \t\r")
 MIN64, MAX64 = -(2**63), 2**63 - 1
 
@@ -43,7 +53,7 @@ def _text_or_number(v):
         return v
     if isinstance(v, int) and not isinstance(v, bool):
         return str(v)
-    return None
+    return v.text if isinstance(v, Written) else None
 
 
 def parse_line(line: str):

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from record_model import intake_errors, parse_line
+from rowgate.plans import quality
 from rowgate.plans import records as rq
 
 FIELDS = ["id", "name", "age", "office", "ts", "addr_city", "corrupt_text"]
@@ -56,6 +57,12 @@ def test_odd_lines(spark):
         "\r",
         '{"addr": {"city": 5}, "ts": 1790874816955}',
         '{"addr": null, "age": null}',
+        '{"addr": {"city": "Oslo", "city": "Rome"}, "age": 1, "age": 2}',
+        '{"ts": 12345.50, "x": {"ts": 7.0}}',
+        '{"x": {"ts": 1000.0}, "ts" : 1e3}',
+        '{"ts": -0.10, "note": "\\"ts\\": 5.5"}',
+        '{"ts": 99999999999999999999, "id": -9223372036854775808}',
+        '{"ts": 1' + "0" * 50 + "}",
     ]
     df = spark.createDataFrame([(i, 1, i, l) for i, l in enumerate(lines)],
                                "line_id long, file_id long, line_no int, line string")
@@ -69,3 +76,17 @@ def test_odd_lines(spark):
             assert i not in got
         else:
             assert {f: got[i][f] for f in FIELDS} == rec, line
+
+
+def test_value_kinds_of_long_numbers(spark, tmp_path):
+    # Made-up ages in every form that a JSON number can take.
+    ages = ["5", "-0", "5.0", "5e1", "99999999999999999999", "-1" + "0" * 60, "99999999999999999999.0", "1e40",
+            '"99999999999999999999"']
+    lines = [(i, i, 1, f'{{"age": {age}}}') for i, age in enumerate(ages)]
+    spark.createDataFrame(lines, "line_id long, file_id long, line_no int, line string").write.parquet(
+        f"{tmp_path}/person_lines.parquet")
+    kinds = {r.file_id: r.kind for r in quality.schema_drift_by_file(spark, str(tmp_path)).collect()}
+    wanted = ["integer", "integer", "decimal", "decimal", "integer", "integer", "decimal", "decimal", "string"]
+    assert [kinds[i] for i in range(len(ages))] == wanted
+    age = quality.field_fill_profile(spark, str(tmp_path)).filter("field = 'age'").first()
+    assert (age.filled, age.wrong_type) == (4, 5)
