@@ -8,6 +8,8 @@ are stored in ``person_lines``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,6 +121,9 @@ def partner_intake_job(spark: SparkSession, tables_dir: str, base_uri: str | Non
     return _outcome(ok, ko, with_message=False)
 
 
+RESUMED_REJECTS = "/data/output/discards/person/raw-ko"
+
+
 def _committed_files(spark: SparkSession, tables_dir: str, flow_name: str, state_dir: str | None) -> DataFrame:
     log = read_table(spark, tables_dir, "run_log").select("file_id", "flow_name", "status")
     if state_dir is not None:
@@ -136,9 +141,11 @@ def restart_after_stop(
 ) -> DataFrame:
     """Resume the person intake: process only files without a committed attempt.
 
-    Rejects are appended under ``state_dir``; one committed attempt per
-    processed file is appended to ``<state_dir>/run_log``, so a second run
-    right after finds nothing pending and writes nothing.
+    Each run writes its rejects to a folder of its own under ``state_dir``; one
+    committed attempt per processed file, with that folder's name, is appended
+    to ``<state_dir>/run_log``.  So a second run right after finds nothing
+    pending and writes nothing, and ``committed_rejects`` leaves out what a
+    stopped run wrote.
     """
     state_dir = state_dir or run_folder(spark, "person-intake-resume")
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
@@ -151,7 +158,8 @@ def restart_after_stop(
     recs = parse_records(lines_of_files(read_table(spark, tables_dir, "person_lines"), pending))
     ok, ko = validate_fields(recs, INTAKE_RULES)
     ko = ko.persist()
-    write_files(ko, location(state_dir, "/data/output/discards/person/raw-ko"), "JSON", "APPEND")
+    run = uuid.uuid4().hex
+    write_files(ko, location(state_dir, f"{RESUMED_REJECTS}/run={run}"), "JSON", "ERRORIFEXISTS")
     started = timestamp_literal(run_time)
     attempts = pending.select(
         F.xxhash64(F.lit(int(run_time.timestamp() * 1_000_000)), F.col("file_id")).alias("attempt_id"),
@@ -160,10 +168,11 @@ def restart_after_stop(
         F.lit("committed").alias("status"),
         started.alias("started_at"),
         F.current_timestamp().alias("finished_at"),
+        F.lit(run).alias("run"),
     )
     # The outcome is stored before the attempts are logged: once logged, these
     # files are no longer pending, so the lazy plan above must not be re-read.
-    outcome_path = location(state_dir, f"/outcomes/run={int(run_time.timestamp() * 1000)}")
+    outcome_path = location(state_dir, f"/outcomes/run={run}")
     _outcome(ok, ko, with_message=False).write.parquet(outcome_path)
     attempts.write.mode("append").parquet(location(state_dir, "/run_log"))
     pending.unpersist()
@@ -171,6 +180,13 @@ def restart_after_stop(
     return spark.read.parquet(outcome_path)
 
 
+def committed_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Line and file of each reject that resumed intakes under ``state_dir`` wrote and committed, with its run."""
+    written = spark.read.schema("line_id BIGINT, file_id BIGINT, run STRING").json(location(state_dir, RESUMED_REJECTS))
+    runs = spark.read.parquet(location(state_dir, "/run_log")).select("run").distinct()
+    return written.join(runs, "run", "left_semi").select("line_id", "file_id", "run")
+
+
 def corrupt_line_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Lines that are not readable JSON objects, with file path and line number.
 

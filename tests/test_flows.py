@@ -7,8 +7,8 @@ import re
 
 import pytest
 
-from rowgate.plans import flows, records as record_queries
-from tables import PERSON_PATH, landed_records, records, rows, same
+from rowgate.plans import flows, intake, records as record_queries
+from tables import PERSON_PATH, landed_records, records, rows, same, table
 
 PARTNER_PATH = re.compile(r"/data/input/events/partner/[^/]*/[^/]*\.jsonl")
 RUN_TIME = dt.datetime(2027, 1, 1)
@@ -80,3 +80,21 @@ def test_two_flows_in_one_job(spark, small_dir):
             counts["partner_people", "ko" if r["errors"] or r["office"] is None else "ok"] += 1
     got = rows(flows.flow_multi_dataflow(spark, small_dir))
     assert got == sorted((*branch, n) for branch, n in counts.items()) and len(got) == 4
+
+
+def test_rejects_of_a_stopped_run_do_not_count(spark, small_dir, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(intake, "_outcome", stop)  # the run stops after it wrote its rejects
+        with pytest.raises(InterruptedError):
+            intake.restart_after_stop(spark, small_dir, str(tmp_path))
+    done = {r["file_id"] for r in table(small_dir, "run_log") if (r["flow_name"], r["status"]) == ("person_intake", "committed")}
+    pending = [r for r in landed_records(small_dir) if PERSON_PATH.fullmatch(r["path"]) and r["file_id"] not in done]
+    wanted = [(r["line_id"], r["file_id"], "ko" if r["errors"] else "ok", r["errors"]) for r in pending]
+    same(intake.restart_after_stop(spark, small_dir, str(tmp_path)), wanted)
+    assert intake.restart_after_stop(spark, small_dir, str(tmp_path)).count() == 0
+    rejects = [w[:2] for w in wanted if w[2] == "ko"]
+    assert rejects
+    same(intake.committed_rejects(spark, str(tmp_path)).select("line_id", "file_id"), rejects)
