@@ -12,6 +12,9 @@ from rowgate.plans.common import file_attributes, lines, records
 
 _HASH_SPACE = float(2**63)
 
+#: Rates that differ by less are equal: a mean of equal rates may be off in its last digits.
+_SAME_RATE = 1e-9
+
 
 def keep_with_probability(seed: int, fraction: float, *cols) -> "F.Column":
     """Deterministic Bernoulli choice per row from a seeded hash of ``cols``.
@@ -56,7 +59,7 @@ def reject_rate_anomaly(
         F.stddev_pop("rate").over(window).alias("baseline_std"),
     )
     flagged = stats.filter(
-        (F.col("_n") >= min_days) & (F.col("rate") > F.col("baseline_mean") + F.lit(sigmas) * F.col("baseline_std"))
+        (F.col("_n") >= min_days) & (F.col("rate") > F.col("baseline_mean") + F.lit(sigmas) * F.col("baseline_std") + _SAME_RATE)
     )
     return flagged.select("sender", "day", F.col("rate").alias("reject_rate"), "baseline_mean", "baseline_std")
 

@@ -1,6 +1,7 @@
 """Tables and records in plain Python, for comparing reports with brute-force versions."""
 
 import datetime as dt
+import json
 import re
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 from record_model import intake_errors, parse_line
 
 PERSON_PATH = re.compile(r"/data/input/events/person/[^/]*/[^/]*\.jsonl")
+PARTNER_PATH = re.compile(r"/data/input/events/partner/[^/]*/[^/]*\.jsonl")
 
 
 def table(tables_dir, name):
@@ -31,6 +33,12 @@ def arrival(rec):
     return rec["landed_at"], rec["file_id"], rec["line_no"], rec["line_id"]
 
 
+def message(rec):
+    """The person message of a record: its filled fields as compact JSON."""
+    fields = {k: rec[k] for k in ("name", "age", "office") if rec[k] is not None}
+    return json.dumps(fields, ensure_ascii=False, separators=(",", ":"))
+
+
 def naive(value):
     """UTC times without their zone, as a session in UTC returns them."""
     return value.astimezone(dt.timezone.utc).replace(tzinfo=None) if isinstance(value, dt.datetime) and value.tzinfo else value

@@ -2,15 +2,12 @@
 
 import collections
 import datetime as dt
-import json
-import re
 
 import pytest
 
 from rowgate.plans import flows, intake, records as record_queries
-from tables import PERSON_PATH, landed_records, records, rows, same, table
+from tables import PARTNER_PATH, PERSON_PATH, landed_records, message, records, rows, same, table
 
-PARTNER_PATH = re.compile(r"/data/input/events/partner/[^/]*/[^/]*\.jsonl")
 RUN_TIME = dt.datetime(2027, 1, 1)
 
 
@@ -23,11 +20,6 @@ def valid(tables_dir):
     return [r for r in records(tables_dir) if r["errors"] is None]
 
 
-def message(rec):
-    fields = {k: rec[k] for k in ("name", "age", "office") if rec[k] is not None}
-    return json.dumps(fields, ensure_ascii=False, separators=(",", ":"))
-
-
 def test_stamps(spark, tables_dir):
     ids = [r["line_id"] for r in valid(tables_dir)]
     same(record_queries.add_timestamp(spark, tables_dir), [(i, RUN_TIME) for i in ids])

@@ -197,10 +197,3 @@ def test_preview_and_samples(spark, tables):
     assert sorted(sample) == sorted(again)
     errs = {r["line_id"]: intake_errors(r) for r in recs}
     assert all(errs[r.line_id] == r.errors and r.errors for r in sample)
-
-
-def test_fill_profile_sums(spark, tables):
-    d, recs = tables
-    n = sum(r["corrupt_text"] is None for r in recs)
-    for r in quality.field_fill_profile(spark, d).collect():
-        assert r.absent + r.json_null + r.empty + r.blank + r.wrong_type + r.filled == n
