@@ -10,10 +10,13 @@ A spec is ``{"dataflows": [flow, ...]}``; a flow has
 * ``sinks``: ``{input, name, format: KAFKA, topics[, fields]}`` or
   ``{input, name, paths, format, saveMode}``.
 
-Everything is checked before any data is read.  A run persists each sink's
-input once, writes all file sinks first and publishes topics last, so a
-failed file write publishes nothing.  All stamped fields of one run share one
-processing time.
+A flow may also name a ``sourceColumn``: every row then holds there the name of
+the source that it came from.
+
+Everything is checked before any data is read.  A run writes all file sinks
+first and publishes topics last, so a failed file write publishes nothing.
+Rows are counted while they are written; nothing is cached.  All stamped fields
+of one run share one processing time.
 """
 
 from __future__ import annotations
@@ -23,8 +26,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.rules import RULE_MESSAGES, SpecError, compile_rules
@@ -109,19 +111,16 @@ class FlowRun:
     """What one run of a flow built and delivered."""
 
     frames: dict[str, DataFrame]
-    delivered: list[tuple[str, str, int]] = field(default_factory=list)  # (kind, target, rows)
-    persisted: list[DataFrame] = field(default_factory=list)
-
-    def release(self) -> None:
-        for df in self.persisted:
-            df.unpersist()
+    delivered: list[tuple[str, str, int]] = field(default_factory=list)  # (kind, target, rows it received)
 
 
 def build_frames(flow: dict, read_source: Callable[[dict], DataFrame], run_time: dt.datetime) -> dict[str, DataFrame]:
     """Lazily build every named frame of a flow (sources, branches, enriched frames)."""
     frames: dict[str, DataFrame] = {}
+    column = flow.get("sourceColumn")
     for src in flow.get("sources", []):
-        frames[src["name"]] = read_source(src).withColumn("source", F.lit(src["name"]))
+        df = read_source(src)
+        frames[src["name"]] = df.withColumn(column, F.lit(src["name"])) if column else df
     for step in flow.get("transformations", []):
         params = step.get("params", {}) or {}
         inputs = [frames[n] for n in _names(params.get("input"))]
@@ -145,6 +144,15 @@ def _sink_input(frames: dict[str, DataFrame], sink: dict) -> DataFrame:
     return df
 
 
+def _is_topic(sink: dict) -> bool:
+    return (sink.get("format") or "").upper() == "KAFKA"
+
+
+def _counted(df: DataFrame, rows: Observation) -> DataFrame:
+    """``df``, whose rows ``rows`` counts while they are written."""
+    return df.observe(rows, F.count(F.lit(1)).alias("rows"))
+
+
 def messages_of(df: DataFrame, fields=None) -> DataFrame:
     """One compact JSON text per row: ``fields`` in order, or all columns."""
     cols = list(fields) if fields else df.columns
@@ -167,28 +175,22 @@ def run_flow(
     topics = topics or topic_writer(spark, location(base_uri, "/topics"))
     frames = build_frames(flow, read_source, run_time)
     run = FlowRun(frames)
-    sinks = flow.get("sinks", [])
-    inputs = {}
-    for i, sink in enumerate(sinks):
-        df = _sink_input(frames, sink).persist(StorageLevel.MEMORY_AND_DISK)
-        run.persisted.append(df)
-        inputs[i] = (df, df.count())
-    for i, sink in enumerate(sinks):
-        if (sink.get("format") or "").upper() == "KAFKA":
+    sinks = [(sink, _sink_input(frames, sink)) for sink in flow.get("sinks", [])]
+    for sink, df in sinks:
+        if _is_topic(sink):
             continue
-        df, n = inputs[i]
         for path in sink.get("paths", []):
-            target = sink_target(path, sink.get("name", ""))
-            write_files(df, location(base_uri, target), sink.get("format"), sink.get("saveMode"))
-            run.delivered.append(("files", target, n))
-    for i, sink in enumerate(sinks):
-        if (sink.get("format") or "").upper() != "KAFKA":
+            target, rows = sink_target(path, sink.get("name", "")), Observation()
+            write_files(_counted(df, rows), location(base_uri, target), sink.get("format"), sink.get("saveMode"))
+            run.delivered.append(("files", target, rows.get["rows"]))
+    for sink, df in sinks:
+        if not _is_topic(sink):
             continue
-        df, n = inputs[i]
-        msgs = messages_of(df, sink.get("fields"))
         for topic in sink.get("topics", []):
-            topics.publish(msgs.select(F.lit(topic).alias("topic"), "value"))
-            run.delivered.append(("topic", topic, n))
+            rows = Observation()
+            messages = messages_of(_counted(df, rows), sink.get("fields"))
+            topics.publish(messages.select(F.lit(topic).alias("topic"), "value"))
+            run.delivered.append(("topic", topic, rows.get["rows"]))
     return run
 
 

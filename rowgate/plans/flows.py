@@ -160,6 +160,7 @@ def flow_multi_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "multi-source")
     flow = {
         "name": "all_people",
+        "sourceColumn": "source",
         "sources": [
             {"name": "person_inputs", "path": PERSON_GLOB, "format": "JSONL"},
             {"name": "partner_inputs", "path": PARTNER_GLOB, "format": "JSONL"},

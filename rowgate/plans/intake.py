@@ -17,7 +17,7 @@ from rowgate.functions.messages import person_message
 from rowgate.functions.rules import error_list_text
 from rowgate.functions.times import timestamp_literal, utc_date
 from rowgate.operators.joins import join_dimension
-from rowgate.operators.validate import ERRORS_COLUMN, INTAKE_RULES, annotate, validate_fields
+from rowgate.operators.validate import ERRORS_COLUMN, INTAKE_RULES, PARTNER_RULES, annotate, validate_fields, with_verdict
 from rowgate.plans.common import PARTNER_GLOB, PERSON_GLOB, file_attributes, records
 from rowgate.plans.dataflow import run_flow
 from rowgate.session import read_table, run_folder
@@ -93,32 +93,24 @@ def table_sources(spark: SparkSession, tables_dir: str):
     return lambda source: landed_records(spark, tables_dir, source["path"])
 
 
-def _outcome(ok: DataFrame, ko: DataFrame, with_message: bool) -> DataFrame:
-    ok_rows = ok.select("line_id", "file_id", F.lit("ok").alias("branch"), F.lit(None).cast("string").alias("errors"))
-    ko_rows = ko.select("line_id", "file_id", F.lit("ko").alias("branch"), error_list_text(F.col(ERRORS_COLUMN)).alias("errors"))
-    if with_message:
-        ok_rows = ok.select(
-            "line_id", "file_id", F.lit("ok").alias("branch"), F.lit(None).cast("string").alias("errors"),
-            person_message().alias("message"),
-        )
-        ko_rows = ko_rows.withColumn("message", F.lit(None).cast("string"))
-    return ok_rows.unionByName(ko_rows)
+def _outcome(recs: DataFrame, rules, with_message: bool = False) -> DataFrame:
+    """Branch, errors and, if asked for, message of each record, in one pass."""
+    message = [F.when(F.col("branch") == "ok", person_message()).alias("message")] if with_message else []
+    return with_verdict(recs, rules).select("line_id", "file_id", "branch", "errors", *message)
 
 
 def person_intake_job(spark: SparkSession, tables_dir: str, base_uri: str | None = None, run_time=None) -> DataFrame:
     """Run the person intake end to end and report each record's branch and message."""
     base_uri = base_uri or run_folder(spark, "person-intake")
     run = run_flow(spark, PERSON_INTAKE_FLOW, table_sources(spark, tables_dir), base_uri, run_time)
-    ok, ko = run.persisted[0], run.persisted[1]
-    return _outcome(ok, ko, with_message=True)
+    return _outcome(run.frames["person_inputs"], INTAKE_RULES, with_message=True)
 
 
 def partner_intake_job(spark: SparkSession, tables_dir: str, base_uri: str | None = None, run_time=None) -> DataFrame:
     """Run the partner flow end to end and report each record's branch."""
     base_uri = base_uri or run_folder(spark, "partner-intake")
     run = run_flow(spark, PARTNER_FLOW, table_sources(spark, tables_dir), base_uri, run_time)
-    ok, ko = run.persisted[0], run.persisted[1]
-    return _outcome(ok, ko, with_message=False)
+    return _outcome(run.frames["partner_inputs"], PARTNER_RULES)
 
 
 RESUMED_REJECTS = "/data/output/discards/person/raw-ko"
@@ -156,8 +148,7 @@ def restart_after_stop(
         pending.unpersist()
         return spark.createDataFrame([], "line_id BIGINT, file_id BIGINT, branch STRING, errors STRING")
     recs = parse_records(lines_of_files(read_table(spark, tables_dir, "person_lines"), pending))
-    ok, ko = validate_fields(recs, INTAKE_RULES)
-    ko = ko.persist()
+    _, ko = validate_fields(recs, INTAKE_RULES)
     run = uuid.uuid4().hex
     write_files(ko, location(state_dir, f"{RESUMED_REJECTS}/run={run}"), "JSON", "ERRORIFEXISTS")
     started = timestamp_literal(run_time)
@@ -173,10 +164,9 @@ def restart_after_stop(
     # The outcome is stored before the attempts are logged: once logged, these
     # files are no longer pending, so the lazy plan above must not be re-read.
     outcome_path = location(state_dir, f"/outcomes/run={run}")
-    _outcome(ok, ko, with_message=False).write.parquet(outcome_path)
+    _outcome(recs, INTAKE_RULES).write.parquet(outcome_path)
     attempts.write.mode("append").parquet(location(state_dir, "/run_log"))
     pending.unpersist()
-    ko.unpersist()
     return spark.read.parquet(outcome_path)
 
 

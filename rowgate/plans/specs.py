@@ -138,7 +138,6 @@ def spec_dataflow_job(spark: SparkSession, tables_dir: str, base_uri: str | None
         for flow in flows:
             run = run_flow(spark, flow, shared_source, base_uri, run_time)
             report += [(flow_name, target, rows) for _, target, rows in run.delivered]
-            run.release()
     for df in parsed.values():
         df.unpersist()
     return spark.createDataFrame(report, "flow_name STRING, target STRING, rows BIGINT")

@@ -1,5 +1,6 @@
 """Spec checks, sinks, restarts and flow wiring."""
 
+import collections
 import copy
 import json
 import uuid
@@ -116,3 +117,19 @@ def test_intake_job_writes_and_publishes(spark, small_dir):
     topic = spark.read.parquet(f"{base}/topics").filter(F.col("topic") == "person")
     assert topic.count() == ok
     assert set(json.loads(topic.first().value)) <= {"name", "age", "office"}
+
+
+def test_job_reports_what_each_target_received_and_caches_nothing(spark, small_dir, tmp_path):
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    report = specs.spec_dataflow_job(spark, small_dir, str(tmp_path)).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+    files = [r for r in report if "/" in r.target]
+    assert files and len(files) < len(report)
+    for r in files:
+        kind = "parquet" if list((tmp_path / r.target.lstrip("/")).glob("*.parquet")) else "json"
+        assert spark.read.format(kind).load(f"{tmp_path}{r.target}").count() == r.rows > 0
+    sent = collections.Counter(r.topic for r in spark.read.parquet(f"{tmp_path}/topics").select("topic").collect())
+    want = collections.Counter()
+    for r in report:
+        want[r.target] += r.rows * ("/" not in r.target)
+    assert sent == +want
