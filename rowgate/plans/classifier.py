@@ -88,8 +88,19 @@ def junk_pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, scaler, lr])
 
 
-def fit_junk_model(features: DataFrame, labels: DataFrame) -> PipelineModel:
-    return junk_pipeline().fit(features.join(labels, "line_id"))
+def fit_stored(training: DataFrame, model_dir: str | None = None) -> PipelineModel:
+    """Fit the pipeline, save it under ``model_dir`` (default: a fresh folder) and return the saved model.
+
+    A model that was just fitted also holds its training summary and, through that, the session.  Tasks
+    can't be sent such a model once any query of the session has observed its rows.
+    """
+    model_dir = model_dir or f"{run_folder(training.sparkSession, 'junk-model')}/model"
+    junk_pipeline().fit(training).write().overwrite().save(model_dir)
+    return PipelineModel.load(model_dir)
+
+
+def fit_junk_model(features: DataFrame, labels: DataFrame, model_dir: str | None = None) -> PipelineModel:
+    return fit_stored(features.join(labels, "line_id"), model_dir)
 
 
 def cross_validated_auc(features: DataFrame, labels: DataFrame, folds: int = 5, seed: int = 42) -> float:
@@ -99,7 +110,7 @@ def cross_validated_auc(features: DataFrame, labels: DataFrame, folds: int = 5,
     ).persist()
     parts = []
     for k in range(folds):
-        model = junk_pipeline().fit(labeled.filter(F.col("_fold") != k))
+        model = fit_stored(labeled.filter(F.col("_fold") != k))
         parts.append(model.transform(labeled.filter(F.col("_fold") == k)).select("label", "rawPrediction"))
     out = parts[0]
     for p in parts[1:]:
@@ -124,7 +135,4 @@ def junk_line_classifier(
     """
     features = line_features(lines(spark, tables_dir)).persist()
     labels = majority_labels(read_table(spark, tables_dir, "review_labels"))
-    model = fit_junk_model(features, labels)
-    model_dir = model_dir or f"{run_folder(spark, 'junk-model')}/model"
-    model.write().overwrite().save(model_dir)
-    return score_lines(model, features)
+    return score_lines(fit_junk_model(features, labels, model_dir), features)

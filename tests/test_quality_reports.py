@@ -6,6 +6,8 @@ import json
 import statistics
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from record_model import Written, event_time, first_value, is_blank, office_code
@@ -279,6 +281,13 @@ def test_junk_scores(spark, small_dir, tmp_path):
     assert dict(map(tuple, classifier.score_lines(stored, features).collect())) == pytest.approx(scores)
 
 
+def test_junk_scores_in_a_session_that_has_observed_rows(spark, small_dir):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).collect()
+    assert rows.get == {"n": 3}
+    assert classifier.junk_line_classifier(spark, small_dir).filter("p_junk BETWEEN 0 AND 1").count() == len(records(small_dir))
+
+
 def test_junk_model_tells_unseen_lines_apart(spark):
     folder = data_dir("sf0.01")
     features = classifier.line_features(spark.read.parquet(f"{folder}/person_lines.parquet"))
