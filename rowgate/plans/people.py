@@ -100,21 +100,27 @@ def directory_office_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def _cluster_records(ok: DataFrame, *cols: str | Column) -> DataFrame:
+    """Parse valid records once: their ``line_id``, the two keys that link them, and ``cols``."""
+    nk = name_key(F.col("name"))
+    found = ok.withColumn("_name_key", nk)
+    named = F.md5(F.to_json(F.struct(F.col("_name_key").alias("n"), office_code(F.col("office")).alias("o"), F.col("age").alias("a"))))
+    identity = F.when((F.col("_name_key") != "") & F.col("age").isNotNull(), named)
+    return materialize(found.select("line_id", F.col("id").alias("id_key"), identity.alias("identity_key"), *cols), "cluster-records")
+
+
+def _clusters(found: DataFrame) -> DataFrame:
+    comps = connected_components(found, "line_id", ["id_key", "identity_key"])
+    return comps.select("line_id", F.col("component").alias("cluster_id"))
+
+
 def person_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records grouped into clusters of the same person.
 
     Records link when they share a non-null id, or the same non-empty name key,
     office code and non-null age; clusters are the connected components.
     """
-    ok = valid_records(spark, tables_dir)
-    nk = name_key(F.col("name"))
-    identity = F.when(
-        (nk != "") & nk.isNotNull() & F.col("age").isNotNull(),
-        F.md5(F.to_json(F.struct(nk.alias("n"), office_code(F.col("office")).alias("o"), F.col("age").alias("a")))),
-    )
-    nodes = ok.select("line_id", F.col("id").alias("id_key"), identity.alias("identity_key"))
-    comps = connected_components(nodes, "line_id", ["id_key", "identity_key"])
-    return comps.select("line_id", F.col("component").alias("cluster_id"))
+    return _clusters(_cluster_records(valid_records(spark, tables_dir)))
 
 
 def person_master_merge(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -124,11 +130,11 @@ def person_master_merge(spark: SparkSession, tables_dir: str, target: str | None
     time, then line id.  A table that maps every id in use to its master's ``person_id`` is
     written to ``target`` (default: a fresh folder).
     """
-    clusters = person_duplicate_clusters(spark, tables_dir)
-    ok = valid_records(spark, tables_dir).join(clusters, "line_id")
+    found = _cluster_records(valid_records(spark, tables_dir), "id", "name", "age", "office", event_time(F.col("ts")).alias("at"))
+    ok = found.join(_clusters(found), "line_id")
 
     def latest(column: str, filled) -> Column:
-        order = [event_time(F.col("ts")).alias("at"), F.col("line_id")]
+        order = [F.col("at"), F.col("line_id")]
         return F.max(F.when(filled, F.struct(*order, F.col(column).alias("value")))).alias(column)
 
     text = lambda column: F.coalesce(strip_space(F.col(column)) != "", F.lit(False))
