@@ -22,6 +22,8 @@ from rowgate.sources.records import parse_records
 
 PERSON = ("person_id", "name", "age", "office", "updated_at")
 VALUES = ("name", "age", "office")
+#: The ``change`` of persons that a run left alone.
+UNCHANGED = "none"
 
 
 def candidates(spark: SparkSession, tables_dir: str, *file_cols: str) -> DataFrame:
@@ -55,16 +57,21 @@ def changed_persons(before: DataFrame, latest: DataFrame, compare: tuple[str, ..
 def merge(table: VersionedTable, before: DataFrame, latest: DataFrame, run: str, compare: tuple[str, ...] = VALUES) -> None:
     """Write the directory with the changes that ``latest`` makes to it as the next version.
 
-    Without any change, the next version is the data of the one before.
+    One join finds the changes and the new directory.  A version keeps its rows in folders by
+    ``change``: what the run inserted, what it updated, and the rest.  If ``latest`` is empty,
+    the next version is the data of the one before.
     """
-    folder = table.store(changed_persons(before, latest, compare), "changes")
-    changes = table.spark.read.parquet(folder)
-    log = table.versions()
-    if log and changes.isEmpty():
-        table.mark_current(log[-1].folder, run, folder)
+    if latest.isEmpty():
+        log = table.versions()
+        table.mark_current(log[-1].folder if log else table.store(before, "version"), run)
         return
-    after = before.join(changes, "person_id", "left_anti").unionByName(changes.select(*PERSON))
-    table.mark_current(table.store(after, "version"), run, folder)
+    old, new = (df.select("person_id", F.struct(*VALUES, "updated_at").alias(name)) for df, name in ((before, "old"), (latest, "new")))
+    same = F.struct(*[f"old.{c}" for c in compare]).eqNullSafe(F.struct(*[f"new.{c}" for c in compare]))
+    change = F.when(F.col("new").isNull(), UNCHANGED).when(F.col("old").isNull(), "insert").when(same, UNCHANGED).otherwise("update")
+    rows = old.join(new, "person_id", "full").withColumn("change", change)
+    person = F.when(F.col("change") == UNCHANGED, F.col("old")).otherwise(F.col("new")).alias("r")
+    folder = table.store(rows.select("change", "person_id", person).select("change", "person_id", "r.*"), "version", "change")
+    table.mark_current(folder, run, folder)
 
 
 def person_directory_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -105,13 +112,13 @@ def directory_change_feed(spark: SparkSession, tables_dir: str, root: str | None
 
 def read_changes(table: VersionedTable) -> DataFrame:
     """The changes of all daily runs."""
-    folders = [v.changes for v in table.versions()]
+    changed = [v for v in table.versions() if v.changes]
     feed = "day DATE, person_id BIGINT, change STRING, name STRING, age BIGINT, office STRING, updated_at TIMESTAMP"
-    if not folders:
+    if not changed:
         return table.spark.createDataFrame([], feed)
-    runs = table.spark.createDataFrame([(v.run, v.changes.rsplit("/", 1)[-1]) for v in table.versions()], "day string, _folder string")
-    rows = table.spark.read.parquet(*folders).withColumn("_folder", F.element_at(F.split("_metadata.file_path", "/"), -2))
-    return rows.join(F.broadcast(runs), "_folder").select(F.to_date("day").alias("day"), "person_id", "change", *VALUES, "updated_at")
+    runs = table.spark.createDataFrame([(v.run, v.changes.rsplit("=", 1)[-1]) for v in changed], "day string, version string")
+    rows = table.spark.read.option("basePath", table.root).parquet(*[v.changes for v in changed]).filter(F.col("change") != UNCHANGED)
+    return rows.join(F.broadcast(runs), "version").select(F.to_date("day").alias("day"), "person_id", "change", *VALUES, "updated_at")
 
 
 def erase_persons(spark: SparkSession, tables_dir: str, requests: DataFrame, root: str | None = None) -> DataFrame:

@@ -42,10 +42,14 @@ class VersionedTable:
         log = self.versions()
         return self.spark.read.parquet(log[-1].folder) if log else None
 
-    def store(self, df: DataFrame, name: str) -> str:
-        """Write rows next to the versions without making them current; returns their folder."""
-        folder = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(folder)
+    def store(self, df: DataFrame, name: str, *by: str) -> str:
+        """Write rows next to the versions without making them current; returns their folder.
+
+        The rows lie in folders by the columns ``by``.  Read together from ``root``, the rows of several
+        stored folders have a column ``name`` that tells them apart.
+        """
+        folder = f"{self.root}/{name}=v{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(*by).parquet(folder)
         return folder
 
     def mark_current(self, folder: str, run: str, changes: str | None = None) -> None:
