@@ -285,7 +285,9 @@ def test_junk_scores_in_a_session_that_has_observed_rows(spark, small_dir):
     rows = Observation()
     spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).collect()
     assert rows.get == {"n": 3}
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     assert classifier.junk_line_classifier(spark, small_dir).filter("p_junk BETWEEN 0 AND 1").count() == len(records(small_dir))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached  # no line's features stay in memory
 
 
 def test_junk_model_tells_unseen_lines_apart(spark):
