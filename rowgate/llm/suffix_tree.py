@@ -19,6 +19,7 @@ phrases, and gets back their numbers and chances: no word of a text is shuffled
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,9 @@ DISCOUNT = 0.5
 ADDED = 0.1
 #: Documents are grouped into blocks of about this many bytes.
 BLOCK_BYTES = 2_000_000
+#: Blocks exchange words and phrases with the tree in portions of about this many, but in MOST_PORTIONS at most.
+#: What a portion has exchanged is deleted before the next one, which bounds the disk space in use.
+PORTION_BLOCKS, MOST_PORTIONS = 150, 4
 #: What a block is told about each of its phrases that is in the tree; NaN where ``p`` or ``rest`` does not apply.
 STATE = ("high", "low", "p", "rest")
 
@@ -107,10 +111,12 @@ class TreeCounter(PhraseCounter):
         """The distinct frequent words and phrases of each block, packed into two longs."""
         for batch in batches:
             for row in batch.to_pylist():
-                number, places = self.frequent_places(row)
-                places[1] = np.flatnonzero(number)
-                high, low = (np.concatenate(x) for x in zip(*(self.packed(number, at, n) for n, at in places.items()), strict=True))
-                high, low, *_ = filters.sum_equal(high, low, np.ones(len(high), np.int64), 2 * self.word_bits)
+                number, at, _, entries = self.longer_of(row)
+                often = self._often(entries, row["longer_parts"])
+                longer = filters.restore(entries[0][often], entries[1][often], 2 * self.word_bits)
+                shorter = [np.unique(self.packed(number, x, n)[0]) for n, x in ((1, np.flatnonzero(number)), (2, at))]
+                high = np.concatenate([*shorter, longer[0]])
+                low = np.concatenate([np.zeros(len(high) - len(longer[1]), np.uint64), longer[1]])
                 columns = [np.full(len(high), row["block"]), high.astype(np.int64), low.astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "high", "low"])
 
@@ -217,6 +223,15 @@ class Scorer:
         return chance
 
 
+def _with_numbers(found: DataFrame, listed: DataFrame, vocabulary: DataFrame, kind: str) -> DataFrame:
+    """Blocks with the numbers and counts of their words, of which ``listed`` has the counts."""
+    rare = listed.filter("word IS NULL AND shared").select("block", "at", F.lit(0).alias("id"), "f")
+    known = listed.filter("word IS NOT NULL").drop("f").join(vocabulary, "word").select("block", "at", "id", "f").unionByName(rare)
+    known = known.groupBy("block").agg(F.collect_list(F.struct("at", "id", "f")).alias("known"))
+    numbered = found.select("block", "keys", "seen", "packed").join(known, "block", "left").withColumn("known", F.coalesce("known", F.array().cast("array<struct<at: int, id: int, f: bigint>>")))
+    return numbered.mapInArrow(_numbered, f"block long, keys array<{kind}>, packed binary")
+
+
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text of ``docs`` with models learned from the rows where ``learn`` holds.
 
@@ -231,8 +246,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     kind = dict(texts.dtypes)["key"]
     found = materialize(texts.mapInArrow(_word_blocks, f"block long, keys array<{kind}>, words array<binary>, seen array<long>, packed binary"), "word-blocks")
     listed = found.select("block", F.posexplode(F.arrays_zip("words", "seen")).alias("at", "w")).select("block", "at", F.col("w.words").alias("word"), "w.seen")
-    same = Window.partitionBy("word")
-    listed = listed.withColumns({"f": F.sum("seen").over(same), "first": F.row_number().over(same.orderBy("block")) == 1})
+    same = Window.partitionBy("word")  # a block lists a word once
+    listed = listed.withColumns({"f": F.sum("seen").over(same), "first": F.min("block").over(same) == F.col("block")})
     frequent = F.col("f") >= LEAST
     listed = materialize(listed.select("block", "at", "f", "first", (F.col("f") > F.col("seen")).alias("shared"), F.when(frequent, F.col("word")).alias("word")), "counts")
     vocabulary = materialize(with_position(listed.filter("first AND word IS NOT NULL").select("word", "f"), [], ["word"], "id"), "vocabulary")
@@ -240,24 +255,29 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     words, kinds = listed.filter("first AND f > 0").agg(F.coalesce(F.sum("f"), F.lit(0)), F.count(F.lit(1))).first()
     total = words + ends + ADDED * (kinds + (ends > 0) + 1)
 
-    rare = listed.filter("word IS NULL AND shared").select("block", "at", F.lit(0).alias("id"), "f")
-    known = listed.filter("word IS NOT NULL").drop("f").join(vocabulary, "word").select("block", "at", "id", "f").unionByName(rare)
-    known = known.groupBy("block").agg(F.collect_list(F.struct("at", "id", "f")).alias("known"))
-    numbered = found.select("block", "keys", "seen", "packed").join(known, "block", "left").withColumn("known", F.coalesce("known", F.array().cast("array<struct<at: int, id: int, f: bigint>>")))
-    numbered = materialize(numbered.mapInArrow(_numbered, f"block long, keys array<{kind}>, packed binary"), "numbered")
+    portions = min(MOST_PORTIONS, 1 + found.count() // PORTION_BLOCKS)
+    numbered = []
+    for k in range(portions):
+        own = F.pmod(F.xxhash64("block"), F.lit(portions)) == k
+        numbered.append(materialize(_with_numbers(found.filter(own), listed.filter(own), vocabulary, kind), "numbered"))
     discard(found, listed)
 
     counter = TreeCounter(vocabulary.agg(F.max("id")).first()[0], words, LEAST, LEAST_LONGER)
-    texts_only = numbered.select("block", "packed")
-    pairs, longer = counter.count(texts_only, [])
+    pairs, longer = counter.count(reduce(DataFrame.unionByName, numbered).select("block", "packed"), [])
     phrases = pairs.unionByName(longer).filter("block IS NULL").select("ids", "f")
     tree = retained_states(vocabulary, phrases, total).select(*counter.packed_columns(), *[F.coalesce(F.col(c).cast("float"), F.lit(float("nan")).cast("float")).alias(c) for c in ("p", "rest")])
-    asking = with_answers(with_answers(texts_only, pairs, "pair_parts", "left"), longer, "longer_parts", "left")
-    asked = asking.mapInArrow(counter.ask, "block long, high long, low long")
-    states = asked.join(tree, ["high", "low"]).groupBy("block").agg(*[F.collect_list(c).alias(c) for c in STATE])
-    done = numbered.join(states, "block", "left").mapInArrow(
-        Scorer(counter, ends, total), f"key {kind}, n_tokens long, n_known long, base_score double, score double")
-    return done.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(words + ends).cast("long").alias("train_tokens"), "base_score", "score")
+    tree = materialize(tree, "tree")
+    scored = []
+    for part in numbered:
+        asking = with_answers(with_answers(part.select("block", "packed"), pairs, "pair_parts", "left"), longer, "longer_parts", "left")
+        asked = asking.mapInArrow(counter.ask, "block long, high long, low long")
+        states = asked.join(tree, ["high", "low"]).groupBy("block").agg(*[F.collect_list(c).alias(c) for c in STATE])
+        scored.append(materialize(part.join(states, "block", "left").mapInArrow(
+            Scorer(counter, ends, total), f"key {kind}, n_tokens long, n_known long, base_score double, score double"), "scored"))
+        discard(part)
+    discard(pairs, longer, tree)
+    return reduce(DataFrame.unionByName, scored).select(
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(words + ends).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

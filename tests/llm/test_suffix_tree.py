@@ -64,6 +64,7 @@ def test_every_text_gets_the_chance_of_its_words(spark, monkeypatch, ranges):
     monkeypatch.setattr(suffix_tree, "LEAST_LONGER", LONGER)
     monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 700)
     monkeypatch.setattr(phrase_counts, "RANGE_WORDS", ranges)
+    monkeypatch.setattr(suffix_tree, "PORTION_BLOCKS", ranges // 20)
     texts = made_up_texts()
     tree = Tree([t for i, t in enumerate(texts) if i % 5 and i < 153])
     assert {len(s) for s in tree.states} == {1, 2, 3}

@@ -4,12 +4,13 @@ One key holds most rows, so it spans many slices and the slice borders matter.
 """
 
 import random
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowgate.operators.components import connected_components
-from rowgate.operators.sequence import with_neighbours, with_position
+from rowgate.operators.sequence import materialize, with_neighbours, with_position
 
 
 def _rows():
@@ -70,3 +71,15 @@ def test_components_with_hot_key(spark):
             else:
                 first[key] = node
     assert got == {node: find(node) for node, _, _ in rows}
+
+
+def test_materialize_leaves_no_shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in files.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before = shuffled()
+    table = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counted")
+    deadline = time.monotonic() + 10  # the files are deleted in the background
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert {(r["k"], r["count"]) for r in table.collect()} == {(k, 143 if k < 6 else 142) for k in range(7)}
