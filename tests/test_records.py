@@ -6,6 +6,7 @@ import pytest
 from record_model import intake_errors, parse_line
 from rowgate.plans import quality
 from rowgate.plans import records as rq
+from rowgate.sources.records import parse_records
 
 FIELDS = ["id", "name", "age", "office", "ts", "addr_city", "corrupt_text"]
 
@@ -31,6 +32,14 @@ def test_scan_matches_model(spark, request, which):
     assert not bad[:5]
 
 
+def test_filtered_records_parse_each_line_once(spark):
+    lines = spark.createDataFrame([(1, '{"age": 3, "office": "BOS"}'), (2, '{"age": null}'), (3, "{"), (4, " ")], "line_id long, line string")
+    kept = parse_records(lines).filter("age > 0 AND office <> ''").select("line_id", "age", "office")
+    assert [tuple(r) for r in kept.collect()] == [(1, 3, "BOS")]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_branches_partition_records(spark, request, which):
     tables_dir = request.getfixturevalue(which)
