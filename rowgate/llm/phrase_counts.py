@@ -2,13 +2,14 @@
 
 Each block of texts counts its pairs of neighbouring words in quotient filters, one for
 each range of the permuted pairs.  Filters of the same range are merged, and every block
-learns which of its pairs are frequent.  Longer phrases can only consist of frequent
-pairs, so few of them are counted, in the same way.
+learns which of its pairs are frequent.  Longer phrases can only consist of pairs that
+occur as often as they must themselves, so few of them are counted, in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm import counting_filters as filters
-from rowgate.llm.tables import materialize
+from rowgate.llm.tables import discard, materialize
 
 #: Filters are split so that about this many words of text fall into each range of pairs.
 RANGE_WORDS = 2_000_000
@@ -29,6 +30,13 @@ FILTER_SCHEMA = "range int, block long, filter binary"
 MERGED_SCHEMA = "range int, block long, frequent binary, ids array<int>, f long"
 
 
+def each_row(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[dict]:
+    """One row after another, so that only one block's values are copied at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.select(columns).slice(i, 1).to_pylist()[0]
+
+
 class PhraseCounter:
     """Finds phrases that occur ``least`` times in texts whose words have numbers up to ``kinds``.
 
@@ -61,12 +69,12 @@ class PhraseCounter:
         return high, low, counts, edges, np.split(which, np.cumsum([len(at) for at in places.values()])[:-1])
 
     @staticmethod
-    def _often(entries, parts: list[dict] | None) -> np.ndarray:
-        """Which entries are frequent, as merging their filters has told."""
+    def _often(entries, parts: list[dict] | None, level: int = 0) -> np.ndarray:
+        """Which entries are frequent, as merging their filters has told; at level 1, which pairs are so for longer phrases."""
         out, edges = np.zeros(len(entries[2]), bool), entries[3]
         for part in parts or ():
             a, b = edges[part["range"]], edges[part["range"] + 1]
-            out[a:b] = np.unpackbits(np.frombuffer(part["frequent"], np.uint8), count=b - a)
+            out[a:b] = np.unpackbits(np.frombuffer(part["frequent"], np.uint8, offset=level * ((b - a + 7) // 8)), count=b - a)
         return out
 
     def pairs_of(self, row: dict):
@@ -75,14 +83,14 @@ class PhraseCounter:
         return number, weight, at, self._entries(number, weight, {2: at}, 1)
 
     def longer_of(self, row: dict):
-        """The places of frequent pairs, the places of longer phrases made of them, and their entries."""
+        """The places of frequent pairs, the places of phrases that may be frequent and longer, and the entries of these."""
         number, weight, at, entries = self.pairs_of(row)
-        at = at[self._often(entries, row["pair_parts"])[entries[4][0]]]
+        frequent, part_of_longer = (at[self._often(entries, row["pair_parts"], level)[entries[4][0]]] for level in (0, 1))
         pair = np.zeros(len(number) + 3, bool)
-        pair[at] = True
+        pair[part_of_longer] = True
         three = np.flatnonzero(pair[:-1] & pair[1:])
         places = {3: three, 4: three[pair[three + 2]]}
-        return number, at, places, self._entries(number, weight, places, 2)
+        return number, frequent, places, self._entries(number, weight, places, 2)
 
     def frequent_places(self, row: dict) -> tuple[np.ndarray, dict[int, np.ndarray]]:
         """The numbers of a block's words, and where its frequent phrases of each length begin."""
@@ -95,7 +103,7 @@ class PhraseCounter:
 
         def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.to_pylist():
+                for row in each_row([batch], batch.schema.names):
                     high, low, counts, edges, _ = find(row)[3]
                     out = []
                     for k in np.flatnonzero(np.diff(edges)).tolist():
@@ -110,36 +118,43 @@ class PhraseCounter:
     def _merged(self, groups: list[str], per_half: int):
         """A function that merges the filters of one range into the frequent phrases, and the answers to the blocks."""
         bits = self.word_bits * per_half
+        levels = [self.least[k] for k in range(per_half, 3)]
 
         def merged(key: tuple, table: pa.Table) -> pa.Table:
             number = key[-1].as_py()
             parts = [filters.read_filter(v.as_py(), bits - self.range_bits) for v in table.column("filter")]
             high, low, counts, which = filters.sum_equal(*(np.concatenate(x) for x in zip(*parts, strict=True)), bits)
-            often = counts >= self.least[per_half]
+            often = counts >= levels[0]
             high = high[often] | np.uint64(number << (bits - self.range_bits))
             words = filters.unpack_words(*filters.restore(high, low[often], bits), self.word_bits, per_half)
             rows = [{"ids": [i for i in ids if i], "f": f} for ids, f in zip(words.tolist(), counts[often].tolist(), strict=True)]
             ends = np.cumsum([len(p[0]) for p in parts])
-            for block, own in zip(table.column("block").to_pylist(), np.split(often[which], ends[:-1]), strict=True):
-                if own.any():
-                    rows.append({"range": number, "block": block, "frequent": np.packbits(own).tobytes()})
+            for block, own in zip(table.column("block").to_pylist(), np.split(counts[which], ends[:-1]), strict=True):
+                if (own >= levels[0]).any():
+                    rows.append({"range": number, "block": block, "frequent": b"".join(np.packbits(own >= n).tobytes() for n in levels)})
             named = {g: k.as_py() for g, k in zip(groups, key, strict=False)}
             return pa.Table.from_pylist([row | named for row in rows], pa.schema([*[table.schema.field(g) for g in groups], *MERGED_ARROW]))
 
         return merged
 
-    def _count(self, rows: DataFrame, groups: list[str], per_half: int, label: str) -> DataFrame:
-        kinds = "".join(f"{g} {dict(rows.dtypes)[g]}, " for g in groups)
-        found = rows.mapInArrow(self._filters(groups, per_half), kinds + FILTER_SCHEMA)
-        return materialize(found.groupBy(*groups, "range").applyInArrow(self._merged(groups, per_half), kinds + MERGED_SCHEMA), label)
+    def _count(self, parts: list[DataFrame], groups: list[str], per_half: int, label: str) -> DataFrame:
+        kinds = "".join(f"{g} {dict(parts[0].dtypes)[g]}, " for g in groups)
+        found = [rows.mapInArrow(self._filters(groups, per_half), kinds + FILTER_SCHEMA) for rows in parts]
+        stored = [materialize(f, "filters") for f in found] if len(parts) > 1 else []
+        merged = reduce(DataFrame.unionByName, stored or found).groupBy(*groups, "range").applyInArrow(self._merged(groups, per_half), kinds + MERGED_SCHEMA)
+        merged = materialize(merged, label)
+        discard(*stored)
+        return merged
 
-    def count(self, rows: DataFrame, groups: list[str]) -> tuple[DataFrame, DataFrame]:
+    def count(self, rows: DataFrame | list[DataFrame], groups: list[str]) -> tuple[DataFrame, DataFrame]:
         """The frequent pairs and the frequent longer phrases: ``ids`` and ``f`` where ``block`` is NULL.
 
-        The other rows tell each block which of its phrases are frequent; see ``with_answers``.
+        The other rows tell each block which of its phrases are frequent; see ``with_answers``.  Of ``rows``
+        in several parts, only one at a time is shuffled to its answers, which takes less disk space.
         """
-        pairs = self._count(rows, groups, 1, "pairs")
-        return pairs, self._count(with_answers(rows, pairs, "pair_parts"), groups, 2, "longer")
+        parts = rows if isinstance(rows, list) else [rows]
+        pairs = self._count([reduce(DataFrame.unionByName, parts)], groups, 1, "pairs")
+        return pairs, self._count([with_answers(part, pairs, "pair_parts") for part in parts], groups, 2, "longer")
 
 
 def with_answers(rows: DataFrame, merged: DataFrame, name: str, how: str = "inner") -> DataFrame:

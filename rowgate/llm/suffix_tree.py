@@ -12,7 +12,7 @@ states are contexts of one to three words:
   their smoothed frequency; words that never occurred have the same small chance each.
 
 A word's probability comes from the longest state that the words before it end in.
-Texts stay in blocks.  A block sends its distinct words, and later its distinct frequent
+Texts stay in blocks.  A block sends its distinct words in packed lists, and later its distinct frequent
 phrases, and gets back their numbers and chances: no word of a text is shuffled by itself.
 """
 
@@ -20,18 +20,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.llm import counting_filters as filters
-from rowgate.llm.phrase_counts import PhraseCounter, with_answers
-from rowgate.llm.tables import discard, documents, materialize, training_side
-from rowgate.llm.words import Words, blocks, gather, mix
-from rowgate.operators.sequence import with_position
+from rowgate.llm.phrase_counts import PhraseCounter, each_row, with_answers
+from rowgate.llm.tables import discard, documents, materialize, part_of, training_side
+from rowgate.llm.words import Words, blocks, gather, mix, offsets_of, slice_hashes
 
 #: Words and pairs of words that occur less often are not counted, and neither are longer phrases below LEAST_LONGER.
 LEAST, LEAST_LONGER = 25, 100
@@ -46,62 +46,134 @@ BLOCK_BYTES = 2_000_000
 #: Blocks exchange words and phrases with the tree in portions of about this many, but in MOST_PORTIONS at most.
 #: What a portion has exchanged is deleted before the next one, which bounds the disk space in use.
 PORTION_BLOCKS, MOST_PORTIONS = 150, 4
+#: The part of the blocks' table that has the lists of distinct words.
+WORDS = MOST_PORTIONS
+#: Words are counted by ranges of their hashes, one for about this many blocks, and 2 ** RANGE_BITS at most.
+RANGE_BLOCKS, RANGE_BITS = 10, 12
+COUNTED_SCHEMA = "range int, block long, packed binary, f array<long>, words long, kinds long"
+COUNTED_ARROW = pa.schema([
+    ("range", pa.int32()), ("block", pa.int64()), ("packed", pa.binary()), ("f", pa.list_(pa.int64())), ("words", pa.int64()), ("kinds", pa.int64()),
+])
 #: What a block is told about each of its phrases that is in the tree; NaN where ``p`` or ``rest`` does not apply.
 STATE = ("high", "low", "p", "rest")
 
 
+def read_small(value: bytes, arrays: int) -> list[np.ndarray]:
+    """What ``write_numbers`` has packed, as signed numbers."""
+    return [a.astype(np.int64) for a in filters.read_numbers(value, arrays)]
+
+
+def _binary(size: np.ndarray, data: np.ndarray) -> pa.Array:
+    """An Arrow column of words from their sizes and their bytes, one after another."""
+    ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents by blocks: their keys, the distinct words and how often each occurs in learning texts.
+    """Documents by blocks, each as two rows: the texts in one of the portions, and the distinct words in ``WORDS``.
 
-    ``packed`` has the number of words of each document, whether it is for learning, and its words by
-    their place in the list of distinct ones.
+    The texts have the number of words of each document, whether it is for learning, and its words by their
+    place in the list of distinct ones.  That list is in the order of the words' hashes.  With it are stored
+    how often each word occurs in learning texts, and where the finest ranges of hashes begin.
     """
-    number = TaskContext.get().partitionId() << 32
+    number = TaskContext.get().partitionId()
+    number += number << 32
     for block in blocks(batches, "text", BLOCK_BYTES):
         words = Words(block.column("text"), lower=True)
         size = words.end - words.start
-        ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
-        coded = pa.Array.from_buffers(
-            pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(gather(words.data, words.start, size))]).dictionary_encode()
-        place = coded.indices.to_numpy()
+        coded = _binary(size, gather(words.data, words.start, size)).dictionary_encode()
+        ends = offsets_of(coded.dictionary)
+        data = np.frombuffer(coded.dictionary.buffers()[2] or b"", np.uint8)
+        hashes = slice_hashes(data, ends[:-1], ends[1:])
+        order = np.argsort(hashes)
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        place = rank[coded.indices.to_numpy()]
         learn = np.asarray(block.column("learn").cast(pa.int64()))
-        seen = np.bincount(place[learn[words.rows()] > 0], minlength=len(coded.dictionary))
-        packed = filters.write_numbers(words.per_row(), learn, place)
-        values = [block.column("key"), coded.dictionary.cast(pa.binary()), pa.array(seen.astype(np.int64))]
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]
-        yield pa.RecordBatch.from_arrays([pa.array([number]), *lists, pa.array([packed], pa.binary())], names=["block", "keys", "words", "seen", "packed"])
+        seen = np.bincount(place[learn[words.rows()] > 0], minlength=len(order))
+        edges = np.searchsorted(hashes[order] >> np.uint64(64 - RANGE_BITS), np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64))
+        size = np.diff(ends)[order]
+        packed = [filters.write_numbers(words.per_row(), learn, place), filters.write_numbers(size, seen, edges, gather(data, ends[:-1][order], size))]
+        keys = pa.ListArray.from_arrays(pa.array([0, len(block), len(block)], pa.int32()), block.column("key"))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([number % MOST_PORTIONS, WORDS], pa.int32()), pa.array([number] * 2), keys, pa.array(packed, pa.binary())], names=["part", "block", "keys", "packed"])
         number += 1
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks whose words have their numbers in the vocabulary (0 for rare ones) and their counts.
+def _count_words(lists: DataFrame, ranges_bits: int, turn: int, turns: int, least: int) -> DataFrame:
+    """Add up the counts of the blocks' distinct words by ranges of their hashes, of which each turn takes its share.
 
-    A word that is not ``known`` occurs in this block only.
+    A row without a ``block`` has the counts ``f`` of the range's frequent words, which are numbered from 1 in
+    that order, and the number of all its ``words`` and of their ``kinds``, in learning texts.  The other rows
+    give a block the numbers (0 for rare words) and counts of its own words.
     """
-    for batch in batches:
-        for i in range(batch.num_rows):
-            count, learn, place = filters.read_numbers(batch.column("packed")[i].as_py(), 3)
-            known = batch.column("known").slice(i, 1).flatten()
-            at, number, n = (np.asarray(known.field(k)).astype(np.int64) for k in range(3))
-            seen = np.asarray(batch.column("seen").slice(i, 1).flatten())
-            table = np.stack([np.zeros_like(seen), seen])
-            table[:, at] = number, n
-            packed = filters.write_numbers(count, learn, place, *table)
-            yield pa.RecordBatch.from_arrays([batch.column("block").slice(i, 1), batch.column("keys").slice(i, 1), pa.array([packed], pa.binary())], names=["block", "keys", "packed"])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches, ["block", "packed"]):
+            size, seen, edges, data = read_small(row["packed"], 4)
+            edges, ends = edges[:: 1 << (RANGE_BITS - ranges_bits)], np.concatenate([[0], np.cumsum(size)])
+            ranges = np.flatnonzero(np.diff(edges))
+            ranges = ranges[ranges % turns == turn]
+            cuts = [(edges[k], edges[k + 1]) for k in ranges]
+            packed = [filters.write_numbers(size[a:b], seen[a:b], data[ends[a] : ends[b]]) for a, b in cuts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ranges, pa.int32()), pa.array([row["block"]] * len(cuts), pa.int64()), pa.array(packed, pa.binary())], names=["range", "block", "packed"])
+
+    def merged(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        parts = [(size, seen, data.astype(np.uint8)) for size, seen, data in (read_small(v.as_py(), 3) for v in table.column("packed"))]
+        size, seen, data = (np.concatenate(x) for x in zip(*parts, strict=True))
+        coded = _binary(size, data).dictionary_encode()
+        which = coded.indices.to_numpy()
+        f = np.zeros(len(coded.dictionary), np.int64)
+        np.add.at(f, which, seen)
+        often = f >= least
+        number = np.where(often, np.cumsum(often), 0)
+        rows = [{"f": f[often].tolist(), "words": int(f.sum()), "kinds": int((f > 0).sum())}]
+        for block, own in zip(table.column("block").to_pylist(), np.split(which, np.cumsum([len(p[0]) for p in parts])[:-1]), strict=True):
+            rows.append({"block": block, "packed": filters.write_numbers(number[own], f[own])})
+        return pa.Table.from_pylist([{"range": key[0].as_py()} | row for row in rows], COUNTED_ARROW)
+
+    found = lists.select("block", "packed").mapInArrow(split, "range int, block long, packed binary")
+    return materialize(found.groupBy("range").applyInArrow(merged, COUNTED_SCHEMA), "counts")
+
+
+def _with_numbers(texts: DataFrame, counted: DataFrame, before: dict[int, int], kind: str) -> DataFrame:
+    """Blocks with the numbers and counts of their words.  ``before`` has how many frequent words earlier ranges have."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                number, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                for part in sorted(batch.column("known")[i].as_py() or (), key=lambda part: part["range"]):
+                    own, f = read_small(part["packed"], 2)
+                    number.append(np.where(own > 0, own + before[part["range"]], 0))
+                    n.append(f)
+                number, n = np.concatenate(number), np.concatenate(n)
+                count, learn, place = read_small(batch.column("packed")[i].as_py(), 3)
+                order = np.argsort(-np.bincount(place, minlength=len(n)), kind="stable")  # small places for frequent words take less space
+                rank = np.empty_like(order)
+                rank[order] = np.arange(len(order))
+                packed = [filters.write_numbers(count, learn, rank[place], number[order]), filters.write_numbers(n[order])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("block").slice(i, 1), batch.column("keys").slice(i, 1), *[pa.array([p], pa.binary()) for p in packed]], names=["block", "keys", "packed", "counts"])
+
+    known = counted.groupBy("block").agg(F.collect_list(F.struct("range", "packed")).alias("known"))
+    return texts.join(known, "block", "left").mapInArrow(numbered, f"block long, keys array<{kind}>, packed binary, counts binary")
 
 
 class TreeCounter(PhraseCounter):
     """Counts phrases in learning texts and looks up those of all texts.  Phrases end where a text does."""
 
     def tokens(self, row: dict):
-        """For each word and each text's end: number (0: rare or an end), count (-1: an end), learning or not; and the ends."""
-        count, learn, place, number, n = (a.astype(np.int64) for a in filters.read_numbers(row["packed"], 5))
+        """For each word and each text's end: number (0: rare or an end), place (-1: an end), learning or not; and the ends."""
+        count, learn, place, number = read_small(row["packed"], 4)
         ends = np.cumsum(count + 1) - 1
         is_word = np.ones(int((count + 1).sum()), bool)
         is_word[ends] = False
-        numbers, counts = np.zeros(len(is_word), np.int64), np.full(len(is_word), -1)
-        numbers[is_word], counts[is_word] = number[place], n[place]
-        return numbers, counts, np.repeat(learn, count + 1), ends
+        places = np.full(len(is_word), -1)
+        places[is_word] = place
+        return np.append(number, 0)[places], places, np.repeat(learn, count + 1), ends
 
     def sequence(self, row: dict) -> tuple[np.ndarray, np.ndarray]:
         numbers, _, learn, _ = self.tokens(row)
@@ -109,16 +181,15 @@ class TreeCounter(PhraseCounter):
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The distinct frequent words and phrases of each block, packed into two longs."""
-        for batch in batches:
-            for row in batch.to_pylist():
-                number, at, _, entries = self.longer_of(row)
-                often = self._often(entries, row["longer_parts"])
-                longer = filters.restore(entries[0][often], entries[1][often], 2 * self.word_bits)
-                shorter = [np.unique(self.packed(number, x, n)[0]) for n, x in ((1, np.flatnonzero(number)), (2, at))]
-                high = np.concatenate([*shorter, longer[0]])
-                low = np.concatenate([np.zeros(len(high) - len(longer[1]), np.uint64), longer[1]])
-                columns = [np.full(len(high), row["block"]), high.astype(np.int64), low.astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "high", "low"])
+        for row in each_row(batches, ["block", "packed", "pair_parts", "longer_parts"]):
+            number, at, _, entries = self.longer_of(row)
+            often = self._often(entries, row["longer_parts"])
+            longer = filters.restore(entries[0][often], entries[1][often], 2 * self.word_bits)
+            shorter = [np.unique(self.packed(number, x, n)[0]) for n, x in ((1, np.flatnonzero(number)), (2, at))]
+            high = np.concatenate([*shorter, longer[0]])
+            low = np.concatenate([np.zeros(len(high) - len(longer[1]), np.uint64), longer[1]])
+            columns = [np.full(len(high), row["block"]), high.astype(np.int64), low.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "high", "low"])
 
     def packed(self, number: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         return filters.pack_words([number[at + k] for k in range(length)], self.word_bits, 2)
@@ -196,8 +267,8 @@ class Scorer:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {"packed": batch.column("packed")[i].as_py()}
-                number, count, _, ends = self.counter.tokens(row)
-                count = np.where(count < 0, self.ends, count)
+                number, place, _, ends = self.counter.tokens(row)
+                count = np.append(*read_small(batch.column("counts")[i].as_py(), 1), self.ends)[place]
                 base = (count + ADDED) / self.total
                 states = [np.asarray(batch.column(c).slice(i, 1).flatten()) for c in STATE]
                 scores = self._chances(number, base, States(*states)) if len(states[0]) else base
@@ -223,15 +294,6 @@ class Scorer:
         return chance
 
 
-def _with_numbers(found: DataFrame, listed: DataFrame, vocabulary: DataFrame, kind: str) -> DataFrame:
-    """Blocks with the numbers and counts of their words, of which ``listed`` has the counts."""
-    rare = listed.filter("word IS NULL AND shared").select("block", "at", F.lit(0).alias("id"), "f")
-    known = listed.filter("word IS NOT NULL").drop("f").join(vocabulary, "word").select("block", "at", "id", "f").unionByName(rare)
-    known = known.groupBy("block").agg(F.collect_list(F.struct("at", "id", "f")).alias("known"))
-    numbered = found.select("block", "keys", "seen", "packed").join(known, "block", "left").withColumn("known", F.coalesce("known", F.array().cast("array<struct<at: int, id: int, f: bigint>>")))
-    return numbered.mapInArrow(_numbered, f"block long, keys array<{kind}>, packed binary")
-
-
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text of ``docs`` with models learned from the rows where ``learn`` holds.
 
@@ -243,33 +305,39 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     rows are scored each; other columns are ignored.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    kind = dict(texts.dtypes)["key"]
-    found = materialize(texts.mapInArrow(_word_blocks, f"block long, keys array<{kind}>, words array<binary>, seen array<long>, packed binary"), "word-blocks")
-    listed = found.select("block", F.posexplode(F.arrays_zip("words", "seen")).alias("at", "w")).select("block", "at", F.col("w.words").alias("word"), "w.seen")
-    same = Window.partitionBy("word")  # a block lists a word once
-    listed = listed.withColumns({"f": F.sum("seen").over(same), "first": F.min("block").over(same) == F.col("block")})
-    frequent = F.col("f") >= LEAST
-    listed = materialize(listed.select("block", "at", "f", "first", (F.col("f") > F.col("seen")).alias("shared"), F.when(frequent, F.col("word")).alias("word")), "counts")
-    vocabulary = materialize(with_position(listed.filter("first AND word IS NOT NULL").select("word", "f"), [], ["word"], "id"), "vocabulary")
-    ends = texts.filter("learn").count()
-    words, kinds = listed.filter("first AND f > 0").agg(F.coalesce(F.sum("f"), F.lit(0)), F.count(F.lit(1))).first()
+    spark, kind = docs.sparkSession, dict(texts.dtypes)["key"]
+    found = materialize(texts.mapInArrow(_word_blocks, f"part int, block long, keys array<{kind}>, packed binary"), "word-blocks", "part")
+    lists = part_of(found, "part", [WORDS])
+    size = lists.count()
+    portions = min(MOST_PORTIONS, 1 + size // PORTION_BLOCKS)
+    turns = min(2, portions)
+    tables = [_count_words(lists, min(RANGE_BITS, (size // RANGE_BLOCKS).bit_length()), turn, turns, LEAST) for turn in range(turns)]
+    counted = reduce(DataFrame.unionByName, tables)
+    discard(lists)
+    sums = counted.filter("block IS NULL").select("range", F.size("f"), "words", "kinds").orderBy("range").collect()
+    before = dict(zip([r[0] for r in sums], accumulate([r[1] for r in sums], initial=0)))
+    ends, words, kinds = texts.filter("learn").count(), sum(r.words for r in sums), sum(r.kinds for r in sums)
     total = words + ends + ADDED * (kinds + (ends > 0) + 1)
+    first = spark.createDataFrame(list(before.items()), "range int, before int")
+    vocabulary = counted.filter("block IS NULL").join(F.broadcast(first), "range").select("before", F.posexplode("f").alias("at", "f"))
+    vocabulary = materialize(vocabulary.select((F.col("before") + F.col("at") + 1).alias("id"), "f"), "vocabulary")
+
+    numbered, owned = [], [F.col("block") % MOST_PORTIONS % portions == k for k in range(portions)]
+    for k, own in enumerate(owned):
+        part = part_of(found, "part", list(range(k, MOST_PORTIONS, portions)))
+        numbered.append(materialize(_with_numbers(part, counted.filter(own), before, kind), "numbered"))
+        discard(part)
+    discard(found, *tables)
 
-    portions = min(MOST_PORTIONS, 1 + found.count() // PORTION_BLOCKS)
-    numbered = []
-    for k in range(portions):
-        own = F.pmod(F.xxhash64("block"), F.lit(portions)) == k
-        numbered.append(materialize(_with_numbers(found.filter(own), listed.filter(own), vocabulary, kind), "numbered"))
-    discard(found, listed)
-
-    counter = TreeCounter(vocabulary.agg(F.max("id")).first()[0], words, LEAST, LEAST_LONGER)
-    pairs, longer = counter.count(reduce(DataFrame.unionByName, numbered).select("block", "packed"), [])
+    counter = TreeCounter(sum(r[1] for r in sums), words, LEAST, LEAST_LONGER)
+    pairs, longer = counter.count([part.select("block", "packed") for part in numbered], [])
     phrases = pairs.unionByName(longer).filter("block IS NULL").select("ids", "f")
     tree = retained_states(vocabulary, phrases, total).select(*counter.packed_columns(), *[F.coalesce(F.col(c).cast("float"), F.lit(float("nan")).cast("float")).alias(c) for c in ("p", "rest")])
     tree = materialize(tree, "tree")
     scored = []
-    for part in numbered:
-        asking = with_answers(with_answers(part.select("block", "packed"), pairs, "pair_parts", "left"), longer, "longer_parts", "left")
+    for part, own in zip(numbered, owned, strict=True):
+        # Asking and scoring join all columns of the blocks, so Spark shuffles them once for both.
+        asking = with_answers(with_answers(part, pairs.filter(own), "pair_parts", "left"), longer.filter(own), "longer_parts", "left")
         asked = asking.mapInArrow(counter.ask, "block long, high long, low long")
         states = asked.join(tree, ["high", "low"]).groupBy("block").agg(*[F.collect_list(c).alias(c) for c in STATE])
         scored.append(materialize(part.join(states, "block", "left").mapInArrow(

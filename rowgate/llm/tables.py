@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.operators.sequence import discard, materialize
+from rowgate.operators.sequence import discard, materialize, part_of
 from rowgate.session import read_table
 
-__all__ = ["discard", "documents", "materialize", "training_side"]
+__all__ = ["discard", "documents", "materialize", "part_of", "training_side"]
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

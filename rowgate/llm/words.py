@@ -111,25 +111,30 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes, the same wherever the word stands."""
-        out = np.empty(len(self), np.uint64)
-        at = 0
-        while at < len(self):
-            base = int(self.start[at])
-            stop = max(at + 1, int(np.searchsorted(self.end, base + SLICE_BYTES, "right")))
-            piece = self.data[base : int(self.end[stop - 1])]
-            up, down = powers(BYTE_FACTOR, len(piece))
-            sums = np.zeros(len(piece) + 1, np.uint64)
-            np.cumsum(BYTE_VALUES[piece] * up[: len(piece)], out=sums[1:])
-            s, e = self.start[at:stop] - base, self.end[at:stop] - base
-            out[at:stop] = mix((sums[e] - sums[s]) * down[s])
-            at = stop
-        return out
+        return slice_hashes(self.data, self.start, self.end)
 
     def text(self, a: int, b: int) -> bytes:
         """Words ``a`` to ``b`` (exclusive) joined by one space."""
         return b" ".join(self.data[self.start[a] : self.end[b - 1]].tobytes().split()) if b > a else b""
 
 
+def slice_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice ``data[start:end]``; slices lie in order."""
+    out = np.empty(len(start), np.uint64)
+    at = 0
+    while at < len(start):
+        base = int(start[at])
+        stop = max(at + 1, int(np.searchsorted(end, base + SLICE_BYTES, "right")))
+        piece = data[base : int(end[stop - 1])]
+        up, down = powers(BYTE_FACTOR, len(piece))
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[piece] * up[: len(piece)], out=sums[1:])
+        s, e = start[at:stop] - base, end[at:stop] - base
+        out[at:stop] = mix((sums[e] - sums[s]) * down[s])
+        at = stop
+    return out
+
+
 _POWER_TABLES: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 

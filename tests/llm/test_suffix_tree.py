@@ -4,10 +4,11 @@ import collections
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowgate.llm import phrase_counts, suffix_tree
+from rowgate.llm import counting_filters, phrase_counts, suffix_tree
 
 LEAST, LONGER = 4, 7
 
@@ -87,3 +88,15 @@ def test_nothing_to_learn_from(spark):
     rows = suffix_tree.score_texts(docs, F.lit(False)).collect()
     assert len(rows) == 3 and all(r.train_tokens == r.n_known == 0 and r.score == r.base_score == 0 for r in rows)
     assert suffix_tree.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_longer_phrases_are_counted_only_where_their_pairs_are_frequent_enough(spark):
+    text = np.array([1, 2, 3, 0] * 4)
+    rows = spark.createDataFrame([(1, counting_filters.write_numbers(text))], "block long, tokens binary")
+    for least_longer, counted in ((4, 4), (5, 0)):
+        counter = phrase_counts.PhraseCounter(3, len(text), 2, least_longer)
+        pairs, longer = counter.count(rows, [])
+        row = phrase_counts.with_answers(rows, pairs, "pair_parts").first().asDict(recursive=True)
+        _, frequent, places, _ = counter.longer_of(row)
+        assert (len(frequent), len(places[3])) == (8, counted)
+        assert [tuple(r) for r in longer.filter("block IS NULL").select("ids", "f").collect()] == [([1, 2, 3], 4)] * (counted > 0)
